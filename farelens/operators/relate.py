@@ -1,0 +1,357 @@
+"""Exact spatial predicates for one pair of geometries, used on candidate pairs.
+
+Spark finds candidate pairs (``spatial.candidate_pairs``); this module decides the relation of
+each pair. The method is split and classify: every segment of one shape is cut where it meets the
+other shape's boundary, and each resulting piece (through its midpoint), each vertex and each
+point is located in the other shape's interior, boundary or exterior. Pieces that run along the
+other shape's boundary are compared by which side each shape's interior lies on. From these
+locations follow the relations of the dimensionally extended nine-intersection model.
+
+Orientation signs are exact: a floating-point result too close to zero is recomputed with
+rationals from the coordinates' decimal values, so points written on an edge are on it.
+"""
+
+from __future__ import annotations
+
+import json
+from fractions import Fraction
+
+import numpy as np
+
+EXTERIOR, BOUNDARY, INTERIOR = 0, 1, 2
+_REL_TOL = 1e-12
+_PARAM_EPS = 1e-12
+
+
+class Shape:
+    """A parsed geometry: points, paths or polygon rings, with its segments."""
+
+    def __init__(self, gtype: str, parts: list):
+        self.type = gtype
+        if gtype in ("Point", "MultiPoint"):
+            self.dim = 0
+        elif gtype in ("LineString", "MultiLineString"):
+            self.dim = 1
+        else:
+            self.dim = 2
+        self.points = np.zeros((0, 2))
+        self.paths: list[np.ndarray] = []
+        segs, left, ends = [], [], []
+        if self.dim == 0:
+            self.points = np.array([p[0][0] for p in parts], dtype=float).reshape(-1, 2)[:, :2]
+        elif self.dim == 1:
+            counts: dict[tuple, int] = {}
+            for part in parts:
+                for path in part:
+                    arr = np.array(path, dtype=float).reshape(-1, 2)[:, :2] \
+                        if len(path) else np.zeros((0, 2))
+                    self.paths.append(arr)
+                    if len(arr) >= 2:
+                        segs.append(np.hstack([arr[:-1], arr[1:]]))
+                        if not np.array_equal(arr[0], arr[-1]):
+                            for v in (tuple(arr[0]), tuple(arr[-1])):
+                                counts[v] = counts.get(v, 0) + 1
+            ends = [v for v, c in counts.items() if c % 2 == 1]
+        else:
+            for part in parts:
+                for k, ring in enumerate(part):
+                    arr = np.array(ring, dtype=float).reshape(-1, 2)[:, :2]
+                    if len(arr) < 2:
+                        continue
+                    if not np.array_equal(arr[0], arr[-1]):
+                        arr = np.vstack([arr, arr[:1]])
+                    s = np.hstack([arr[:-1], arr[1:]])
+                    s = s[(s[:, 0] != s[:, 2]) | (s[:, 1] != s[:, 3])]
+                    signed = _signed_area(arr)
+                    # interior lies to the left of a shell traversed counter-clockwise and to
+                    # the right of a hole traversed counter-clockwise
+                    inside_left = (signed > 0) != (k > 0)
+                    segs.append(s)
+                    left.append(np.full(len(s), inside_left))
+        self.segs = np.vstack(segs) if segs else np.zeros((0, 4))
+        self.left = np.concatenate(left) if left else np.zeros(0, dtype=bool)
+        self.ends = np.array(ends, dtype=float).reshape(-1, 2)
+        verts = [self.points] + [p for p in self.paths] + \
+            ([self.segs[:, :2]] if self.dim == 2 and len(self.segs) else [])
+        self.vertices = np.vstack(verts) if verts else np.zeros((0, 2))
+
+
+def _signed_area(ring: np.ndarray) -> float:
+    x = ring[:, 0] - ring[0, 0]
+    y = ring[:, 1] - ring[0, 1]
+    return 0.5 * float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))
+
+
+def _frac(v: float) -> Fraction:
+    return Fraction(repr(float(v)))
+
+
+def _orient(ax, ay, bx, by, px, py) -> np.ndarray:
+    """Exact sign of (b - a) x (p - a), elementwise over broadcast arrays."""
+    ax, ay, bx, by, px, py = np.broadcast_arrays(ax, ay, bx, by, px, py)
+    dx, dy, qx, qy = bx - ax, by - ay, px - ax, py - ay
+    o = dx * qy - dy * qx
+    scale = (np.abs(dx) + np.abs(dy) + np.abs(qx) + np.abs(qy)) \
+        * (1.0 + np.abs(ax) + np.abs(ay) + np.abs(px) + np.abs(py))
+    sign = np.sign(o).astype(np.int8)
+    unsure = ~(np.abs(o) > _REL_TOL * scale)
+    if unsure.any():
+        for idx in zip(*np.nonzero(unsure)):
+            a = (_frac(ax[idx]), _frac(ay[idx]))
+            b = (_frac(bx[idx]), _frac(by[idx]))
+            p = (_frac(px[idx]), _frac(py[idx]))
+            e = (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])
+            sign[idx] = (e > 0) - (e < 0)
+    return sign
+
+
+def locate_in_area(pts: np.ndarray, area: Shape) -> np.ndarray:
+    """Interior, boundary or exterior of a polygonal shape, for each point."""
+    if len(pts) == 0 or len(area.segs) == 0:
+        return np.zeros(len(pts), dtype=np.int8)
+    px, py = pts[:, 0:1], pts[:, 1:2]
+    ax, ay, bx, by = (area.segs[:, i][None, :] for i in range(4))
+    spans = (py >= np.minimum(ay, by)) & (py <= np.maximum(ay, by))
+    rows, cols = np.nonzero(spans)
+    s = np.zeros(spans.shape, dtype=np.int8)
+    if len(rows):
+        s[rows, cols] = _orient(ax[0, cols], ay[0, cols], bx[0, cols], by[0, cols],
+                                px[rows, 0], py[rows, 0])
+    on_edge = spans & (s == 0) & (px >= np.minimum(ax, bx)) & (px <= np.maximum(ax, bx))
+    cross = ((ay > py) != (by > py)) & (s != 0) & ((s > 0) == (by > ay))
+    odd = (cross.sum(axis=1) % 2) == 1
+    return np.where(on_edge.any(axis=1), BOUNDARY, np.where(odd, INTERIOR, EXTERIOR)).astype(
+        np.int8)
+
+
+def locate_on_line(pts: np.ndarray, line: Shape) -> np.ndarray:
+    """Interior (on a path), boundary (an end point) or exterior, for each point."""
+    out = np.zeros(len(pts), dtype=np.int8)
+    if len(pts) == 0 or len(line.segs) == 0:
+        return out
+    px, py = pts[:, 0:1], pts[:, 1:2]
+    ax, ay, bx, by = (line.segs[:, i][None, :] for i in range(4))
+    inbox = (px >= np.minimum(ax, bx)) & (px <= np.maximum(ax, bx)) \
+        & (py >= np.minimum(ay, by)) & (py <= np.maximum(ay, by))
+    rows, cols = np.nonzero(inbox)
+    hit = np.zeros(inbox.shape, dtype=bool)
+    if len(rows):
+        hit[rows, cols] = _orient(ax[0, cols], ay[0, cols], bx[0, cols], by[0, cols],
+                                  px[rows, 0], py[rows, 0]) == 0
+    on = hit.any(axis=1)
+    out[on] = INTERIOR
+    if len(line.ends):
+        is_end = (pts[:, None, :] == line.ends[None, :, :]).all(axis=2).any(axis=1)
+        out[on & is_end] = BOUNDARY
+    return out
+
+
+def locate(pts: np.ndarray, shape: Shape) -> np.ndarray:
+    if shape.dim == 2:
+        return locate_in_area(pts, shape)
+    if shape.dim == 1:
+        return locate_on_line(pts, shape)
+    out = np.zeros(len(pts), dtype=np.int8)
+    if len(pts) and len(shape.points):
+        same = (pts[:, None, :] == shape.points[None, :, :]).all(axis=2).any(axis=1)
+        out[same] = INTERIOR
+    return out
+
+
+def _pieces(x: Shape, y: Shape) -> tuple[np.ndarray, list[tuple[bool, bool]]]:
+    """Cut x's segments at y's segments.
+
+    Returns the midpoints of the pieces that do not run along y, and for each piece that does,
+    ``(x_inside_left, y_inside_left)`` relative to x's direction.
+    """
+    xs, ys = x.segs, y.segs
+    if len(xs) == 0:
+        return np.zeros((0, 2)), []
+    if len(ys) == 0:
+        return (xs[:, :2] + xs[:, 2:]) / 2.0, []
+    ax, ay, bx, by = (xs[:, i][:, None] for i in range(4))
+    cx, cy, dx, dy = (ys[:, i][None, :] for i in range(4))
+    # boxes must meet before any exact test is worth doing
+    near = (np.maximum(np.minimum(ax, bx), np.minimum(cx, dx))
+            <= np.minimum(np.maximum(ax, bx), np.maximum(cx, dx))) \
+        & (np.maximum(np.minimum(ay, by), np.minimum(cy, dy))
+           <= np.minimum(np.maximum(ay, by), np.maximum(cy, dy)))
+    mids = []
+    shared: list[tuple[bool, bool]] = []
+    hit_rows = np.nonzero(near.any(axis=1))[0]
+    quiet = np.ones(len(xs), dtype=bool)
+    quiet[hit_rows] = False
+    mids.append((xs[quiet, :2] + xs[quiet, 2:]) / 2.0)
+    for i in hit_rows:
+        a = xs[i, :2]
+        b = xs[i, 2:]
+        r = b - a
+        rr = float(r @ r)
+        cols = np.nonzero(near[i])[0]
+        c = ys[cols, :2]
+        d = ys[cols, 2:]
+        oc = _orient(a[0], a[1], b[0], b[1], c[:, 0], c[:, 1])
+        od = _orient(a[0], a[1], b[0], b[1], d[:, 0], d[:, 1])
+        oa = _orient(c[:, 0], c[:, 1], d[:, 0], d[:, 1], a[0], a[1])
+        ob = _orient(c[:, 0], c[:, 1], d[:, 0], d[:, 1], b[0], b[1])
+        ts = [0.0, 1.0]
+        runs = []
+        collinear = (oc == 0) & (od == 0)
+        for j in np.nonzero(collinear)[0]:
+            tc = float((c[j] - a) @ r) / rr
+            td = float((d[j] - a) @ r) / rr
+            lo, hi = max(0.0, min(tc, td)), min(1.0, max(tc, td))
+            if hi - lo > _PARAM_EPS:
+                ts += [lo, hi]
+                same_dir = float((d[j] - c[j]) @ r) > 0
+                y_left = bool(y.left[cols[j]]) if len(y.left) else False
+                runs.append((lo, hi, y_left == same_dir))
+            elif hi >= lo:
+                ts.append(lo)
+        crossing = ~collinear & (oc.astype(int) * od <= 0) & (oa.astype(int) * ob <= 0)
+        for j in np.nonzero(crossing)[0]:
+            q = d[j] - c[j]
+            den = r[0] * q[1] - r[1] * q[0]
+            if den == 0:
+                continue
+            w = c[j] - a
+            t = (w[0] * q[1] - w[1] * q[0]) / den
+            ts.append(min(1.0, max(0.0, float(t))))
+        ts = np.unique(np.array(ts))
+        keep = np.concatenate([[True], np.diff(ts) > _PARAM_EPS])
+        ts = ts[keep]
+        x_left = bool(x.left[i]) if len(x.left) else False
+        for t0, t1 in zip(ts[:-1], ts[1:]):
+            tm = (t0 + t1) / 2.0
+            run = next((rn for rn in runs if rn[0] - _PARAM_EPS <= tm <= rn[1] + _PARAM_EPS),
+                       None)
+            if run is not None:
+                shared.append((x_left, run[2]))
+            else:
+                mids.append((a + tm * r)[None, :])
+    return (np.vstack(mids) if mids else np.zeros((0, 2))), shared
+
+
+class Facts:
+    """Where one shape's interior and boundary lie relative to another shape."""
+
+    def __init__(self, interior: set, boundary: set, same_side: bool, opposite_side: bool):
+        self.interior = interior
+        self.boundary = boundary
+        self.same_side = same_side
+        self.opposite_side = opposite_side
+
+    @property
+    def locations(self) -> set:
+        return self.interior | self.boundary
+
+
+def facts(x: Shape, y: Shape) -> Facts:
+    """Locations of x's interior and boundary relative to y."""
+    if x.dim == 0:
+        return Facts(set(locate(x.points, y).tolist()), set(), False, False)
+    mids, shared = _pieces(x, y)
+    piece_loc = set(locate(mids, y).tolist())
+    same = any(xl == yl for xl, yl in shared)
+    opposite = any(xl != yl for xl, yl in shared)
+    if shared:
+        piece_loc.add(BOUNDARY)
+    verts = x.vertices
+    if x.dim == 1:
+        if len(x.ends):
+            is_end = (verts[:, None, :] == x.ends[None, :, :]).all(axis=2).any(axis=1)
+        else:
+            is_end = np.zeros(len(verts), dtype=bool)
+        inner = set(locate(verts[~is_end], y).tolist()) | piece_loc
+        ends = set(locate(x.ends, y).tolist())
+        return Facts(inner, ends, same, opposite)
+    return Facts(set(), piece_loc | set(locate(verts, y).tolist()), same, opposite)
+
+
+def relate(a: Shape, b: Shape) -> dict[str, bool]:
+    """Relations of a to b; at least one of them must be polygonal."""
+    if a.dim < 2 and b.dim == 2:
+        fa = facts(a, b)
+        locs = fa.locations
+        inter = bool(locs - {EXTERIOR})
+        b_contains_a = EXTERIOR not in locs and INTERIOR in fa.interior
+        crosses = a.dim == 1 and INTERIOR in fa.interior and EXTERIOR in fa.interior
+        return {"a_contains_b": False, "b_contains_a": b_contains_a, "overlaps": False,
+                "touches": inter and INTERIOR not in fa.interior,
+                "crosses": crosses, "intersects": inter}
+    if a.dim == 2 and b.dim < 2:
+        r = relate(b, a)
+        return {"a_contains_b": r["b_contains_a"], "b_contains_a": False, "overlaps": False,
+                "touches": r["touches"], "crosses": r["crosses"], "intersects": r["intersects"]}
+    if a.dim == 2 and b.dim == 2:
+        fa, fb = facts(a, b), facts(b, a)
+        interiors_meet = INTERIOR in fa.boundary or INTERIOR in fb.boundary or fa.same_side
+        a_outside = EXTERIOR in fa.boundary or INTERIOR in fb.boundary or fa.opposite_side
+        b_outside = EXTERIOR in fb.boundary or INTERIOR in fa.boundary or fb.opposite_side
+        inter = interiors_meet or bool(fa.boundary - {EXTERIOR}) or bool(fb.boundary - {EXTERIOR})
+        return {"a_contains_b": interiors_meet and not b_outside,
+                "b_contains_a": interiors_meet and not a_outside,
+                "overlaps": interiors_meet and a_outside and b_outside,
+                "touches": inter and not interiors_meet, "crosses": False,
+                "intersects": inter}
+    raise ValueError("relate needs at least one polygonal shape")
+
+
+def distance(a: Shape, b: Shape) -> float:
+    """Least planar distance between a point set and a point or line shape; 0 when they meet."""
+    pts = a.vertices if a.dim == 0 else a.vertices
+    if b.dim == 0:
+        diff = pts[:, None, :] - b.points[None, :, :]
+        return float(np.sqrt((diff ** 2).sum(axis=2)).min())
+    if a.dim == 0 and b.dim >= 1:
+        if (locate(pts, b) != EXTERIOR).any():
+            return 0.0
+        segs = b.segs
+        p = pts[:, None, :]
+        s0, s1 = segs[None, :, :2], segs[None, :, 2:]
+        r = s1 - s0
+        rr = (r ** 2).sum(axis=2)
+        t = np.where(rr > 0, ((p - s0) * r).sum(axis=2) / np.where(rr > 0, rr, 1.0), 0.0)
+        t = np.clip(t, 0.0, 1.0)
+        closest = s0 + t[:, :, None] * r
+        return float(np.sqrt(((p - closest) ** 2).sum(axis=2)).min())
+    raise ValueError("distance is defined here for points against points or lines")
+
+
+def shape_from_geojson(text: str) -> Shape:
+    """Shape from GeoJSON geometry text (as written by ``geometry.to_geojson``)."""
+    g = json.loads(text)
+    t, c = g["type"], g["coordinates"]
+    parts = {
+        "Point": lambda: [[[c]]],
+        "MultiPoint": lambda: [[[p]] for p in c],
+        "LineString": lambda: [[c]],
+        "MultiLineString": lambda: [[p] for p in c],
+        "Polygon": lambda: [c],
+        "MultiPolygon": lambda: c,
+    }[t]()
+    return Shape(t, parts)
+
+
+def relate_texts(a_texts, b_texts) -> list[dict[str, bool]]:
+    """``relate`` over two sequences of GeoJSON texts; repeated texts are parsed once."""
+    cache: dict[str, Shape] = {}
+
+    def shape(t: str) -> Shape:
+        if t not in cache:
+            cache[t] = shape_from_geojson(t)
+        return cache[t]
+
+    return [relate(shape(a), shape(b)) for a, b in zip(a_texts, b_texts)]
+
+
+def distance_texts(a_texts, b_texts) -> list[float]:
+    """``distance`` over two sequences of GeoJSON texts."""
+    cache: dict[str, Shape] = {}
+
+    def shape(t: str) -> Shape:
+        if t not in cache:
+            cache[t] = shape_from_geojson(t)
+        return cache[t]
+
+    return [distance(shape(a), shape(b)) for a, b in zip(a_texts, b_texts)]
