@@ -13,7 +13,7 @@ NEIGHBORHOOD_DOC = "zones_neighborhood.geojson"
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trip_records")
+    return read_table(spark, data_dir, "trip_records", spread=True)
 
 
 def parsed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; filters and projections reach the parquet scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; filters and projections reach the parquet scan.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has cores (a small
+    table in one file) is redistributed so that the per-row work after it runs in parallel.
+    Large inputs already split into many partitions and are left alone.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
