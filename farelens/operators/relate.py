@@ -88,14 +88,15 @@ def _frac(v: float) -> Fraction:
 
 def _orient(ax, ay, bx, by, px, py) -> np.ndarray:
     """Exact sign of (b - a) x (p - a), elementwise over broadcast arrays."""
-    ax, ay, bx, by, px, py = np.broadcast_arrays(ax, ay, bx, by, px, py)
     dx, dy, qx, qy = bx - ax, by - ay, px - ax, py - ay
-    o = dx * qy - dy * qx
+    o = np.asarray(dx * qy - dy * qx, dtype=float)
     scale = (np.abs(dx) + np.abs(dy) + np.abs(qx) + np.abs(qy)) \
         * (1.0 + np.abs(ax) + np.abs(ay) + np.abs(px) + np.abs(py))
     sign = np.sign(o).astype(np.int8)
     unsure = ~(np.abs(o) > _REL_TOL * scale)
     if unsure.any():
+        ax, ay, bx, by, px, py = np.broadcast_arrays(ax, ay, bx, by, px, py)
+        sign = np.array(np.broadcast_to(sign, o.shape))
         for idx in zip(*np.nonzero(unsure)):
             a = (_frac(ax[idx]), _frac(ay[idx]))
             b = (_frac(bx[idx]), _frac(by[idx]))
@@ -176,60 +177,60 @@ def _pieces(x: Shape, y: Shape) -> tuple[np.ndarray, list[tuple[bool, bool]]]:
             <= np.minimum(np.maximum(ax, bx), np.maximum(cx, dx))) \
         & (np.maximum(np.minimum(ay, by), np.minimum(cy, dy))
            <= np.minimum(np.maximum(ay, by), np.maximum(cy, dy)))
-    mids = []
-    shared: list[tuple[bool, bool]] = []
-    hit_rows = np.nonzero(near.any(axis=1))[0]
+    rows, cols = np.nonzero(near)
     quiet = np.ones(len(xs), dtype=bool)
-    quiet[hit_rows] = False
-    mids.append((xs[quiet, :2] + xs[quiet, 2:]) / 2.0)
-    for i in hit_rows:
-        a = xs[i, :2]
-        b = xs[i, 2:]
-        r = b - a
-        rr = float(r @ r)
-        cols = np.nonzero(near[i])[0]
-        c = ys[cols, :2]
-        d = ys[cols, 2:]
-        oc = _orient(a[0], a[1], b[0], b[1], c[:, 0], c[:, 1])
-        od = _orient(a[0], a[1], b[0], b[1], d[:, 0], d[:, 1])
-        oa = _orient(c[:, 0], c[:, 1], d[:, 0], d[:, 1], a[0], a[1])
-        ob = _orient(c[:, 0], c[:, 1], d[:, 0], d[:, 1], b[0], b[1])
-        ts = [0.0, 1.0]
-        runs = []
-        collinear = (oc == 0) & (od == 0)
-        for j in np.nonzero(collinear)[0]:
-            tc = float((c[j] - a) @ r) / rr
-            td = float((d[j] - a) @ r) / rr
-            lo, hi = max(0.0, min(tc, td)), min(1.0, max(tc, td))
-            if hi - lo > _PARAM_EPS:
-                ts += [lo, hi]
-                same_dir = float((d[j] - c[j]) @ r) > 0
-                y_left = bool(y.left[cols[j]]) if len(y.left) else False
-                runs.append((lo, hi, y_left == same_dir))
-            elif hi >= lo:
-                ts.append(lo)
-        crossing = ~collinear & (oc.astype(int) * od <= 0) & (oa.astype(int) * ob <= 0)
-        for j in np.nonzero(crossing)[0]:
-            q = d[j] - c[j]
-            den = r[0] * q[1] - r[1] * q[0]
-            if den == 0:
-                continue
-            w = c[j] - a
-            t = (w[0] * q[1] - w[1] * q[0]) / den
-            ts.append(min(1.0, max(0.0, float(t))))
-        ts = np.unique(np.array(ts))
-        keep = np.concatenate([[True], np.diff(ts) > _PARAM_EPS])
-        ts = ts[keep]
-        x_left = bool(x.left[i]) if len(x.left) else False
-        for t0, t1 in zip(ts[:-1], ts[1:]):
-            tm = (t0 + t1) / 2.0
-            run = next((rn for rn in runs if rn[0] - _PARAM_EPS <= tm <= rn[1] + _PARAM_EPS),
-                       None)
-            if run is not None:
-                shared.append((x_left, run[2]))
-            else:
-                mids.append((a + tm * r)[None, :])
-    return (np.vstack(mids) if mids else np.zeros((0, 2))), shared
+    quiet[rows] = False
+    mids = [(xs[quiet, :2] + xs[quiet, 2:]) / 2.0]
+    shared: list[tuple[bool, bool]] = []
+    if len(rows) == 0:
+        return mids[0], shared
+    A, Y = xs[rows], ys[cols]
+    oc = _orient(A[:, 0], A[:, 1], A[:, 2], A[:, 3], Y[:, 0], Y[:, 1])
+    od = _orient(A[:, 0], A[:, 1], A[:, 2], A[:, 3], Y[:, 2], Y[:, 3])
+    oa = _orient(Y[:, 0], Y[:, 1], Y[:, 2], Y[:, 3], A[:, 0], A[:, 1])
+    ob = _orient(Y[:, 0], Y[:, 1], Y[:, 2], Y[:, 3], A[:, 2], A[:, 3])
+    r = A[:, 2:] - A[:, :2]
+    rr = (r * r).sum(axis=1)
+    q = Y[:, 2:] - Y[:, :2]
+    collinear = (oc == 0) & (od == 0)
+    tc = ((Y[:, :2] - A[:, :2]) * r).sum(axis=1) / rr
+    td = ((Y[:, 2:] - A[:, :2]) * r).sum(axis=1) / rr
+    lo = np.clip(np.minimum(tc, td), 0.0, 1.0)
+    hi = np.clip(np.maximum(tc, td), 0.0, 1.0)
+    same_dir = (q * r).sum(axis=1) > 0
+    y_left = y.left[cols] if len(y.left) else np.zeros(len(cols), dtype=bool)
+    crossing = ~collinear & (oc.astype(int) * od <= 0) & (oa.astype(int) * ob <= 0)
+    den = r[:, 0] * q[:, 1] - r[:, 1] * q[:, 0]
+    w = Y[:, :2] - A[:, :2]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = np.clip((w[:, 0] * q[:, 1] - w[:, 1] * q[:, 0]) / den, 0.0, 1.0)
+    crossing &= den != 0
+    run = collinear & (hi - lo > _PARAM_EPS)
+    touch = collinear & ~run & (hi >= lo)
+    starts = np.searchsorted(rows, np.unique(rows))
+    bounds = list(starts) + [len(rows)]
+    for k in range(len(starts)):
+        sl = slice(bounds[k], bounds[k + 1])
+        i = rows[bounds[k]]
+        cuts = [np.array([0.0, 1.0]), t[sl][crossing[sl]], lo[sl][touch[sl]],
+                lo[sl][run[sl]], hi[sl][run[sl]]]
+        ts = np.unique(np.concatenate(cuts))
+        ts = ts[np.concatenate([[True], np.diff(ts) > _PARAM_EPS])]
+        tm = (ts[:-1] + ts[1:]) / 2.0
+        rlo, rhi = lo[sl][run[sl]], hi[sl][run[sl]]
+        rside = y_left[sl][run[sl]] == same_dir[sl][run[sl]]
+        if len(rlo):
+            inside = (tm[:, None] >= rlo[None, :] - _PARAM_EPS) \
+                & (tm[:, None] <= rhi[None, :] + _PARAM_EPS)
+            along = inside.any(axis=1)
+            x_left = bool(x.left[i]) if len(x.left) else False
+            for j in np.nonzero(along)[0]:
+                shared.append((x_left, bool(rside[np.argmax(inside[j])])))
+            tm = tm[~along]
+        a, rv = xs[i, :2], xs[i, 2:] - xs[i, :2]
+        if len(tm):
+            mids.append(a[None, :] + tm[:, None] * rv[None, :])
+    return np.vstack(mids), shared
 
 
 class Facts:

@@ -131,22 +131,26 @@ def _orientation_sign(px, py, x1, y1, x2, y2) -> Column:
 def locate(px: Column, py: Column, edges: Column) -> Column:
     """Name of the first zone (lowest zid) whose interior contains (px, py), else null.
 
-    ``edges`` must be ordered by zid. One pass over the edges whose y-range holds py keeps, per
-    zone, the parity of ray crossings and whether the point lies on one of its edges.
+    ``edges`` must be ordered by zid. Only edges whose y-range holds py and that reach px or
+    beyond can be crossed by a ray towards +x or hold the point, so the rest are skipped. One
+    pass over the remaining edges keeps, per zone, the parity of ray crossings and whether the
+    point lies on one of its edges.
     """
-    near = F.filter(edges, lambda e: (py >= F.least(e["y1"], e["y2"]))
-                    & (py <= F.greatest(e["y1"], e["y2"])))
+    near = F.filter(edges, lambda e: (F.greatest(e["x1"], e["x2"]) >= px)
+                    & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
     signed = F.transform(near, lambda e: F.struct(
         e["zid"].alias("zid"), e["name"].alias("name"), e["x1"].alias("x1"),
         e["x2"].alias("x2"), e["y1"].alias("y1"), e["y2"].alias("y2"),
         _orientation_sign(px, py, e["x1"], e["y1"], e["x2"], e["y2"]).alias("s")))
-    flags = F.transform(signed, lambda t: F.struct(
-        t["zid"].alias("zid"), t["name"].alias("name"),
+
+    def crosses(t):
         # the ray towards +x crosses the edge: it spans py half-open and p is on its inner side
-        F.coalesce(((t["y1"] > py) != (t["y2"] > py)) & (t["s"] != 0)
-                   & ((t["s"] > 0) == (t["y2"] > t["y1"])), F.lit(False)).alias("c"),
-        F.coalesce((t["s"] == 0) & (px >= F.least(t["x1"], t["x2"]))
-                   & (px <= F.greatest(t["x1"], t["x2"])), F.lit(False)).alias("b")))
+        return F.coalesce(((t["y1"] > py) != (t["y2"] > py)) & (t["s"] != 0)
+                          & ((t["s"] > 0) == (t["y2"] > t["y1"])), F.lit(False))
+
+    def on_edge(t):
+        return F.coalesce((t["s"] == 0) & (px >= F.least(t["x1"], t["x2"]))
+                          & (px <= F.greatest(t["x1"], t["x2"])), F.lit(False))
 
     def settled(acc):
         return F.coalesce(acc["best"], F.when(acc["odd"] & ~acc["bnd"], acc["name"]))
@@ -156,14 +160,14 @@ def locate(px: Column, py: Column, edges: Column) -> Column:
                      F.lit(None).cast("string").alias("best"))
 
     def step(acc, t):
-        same = F.struct(acc["zid"].alias("zid"), (acc["odd"] != t["c"]).alias("odd"),
-                        (acc["bnd"] | t["b"]).alias("bnd"), acc["name"].alias("name"),
+        same = F.struct(acc["zid"].alias("zid"), (acc["odd"] != crosses(t)).alias("odd"),
+                        (acc["bnd"] | on_edge(t)).alias("bnd"), acc["name"].alias("name"),
                         acc["best"].alias("best"))
-        nxt = F.struct(t["zid"].alias("zid"), t["c"].alias("odd"), t["b"].alias("bnd"),
+        nxt = F.struct(t["zid"].alias("zid"), crosses(t).alias("odd"), on_edge(t).alias("bnd"),
                        t["name"].alias("name"), settled(acc).alias("best"))
         return F.when(t["zid"] == acc["zid"], same).otherwise(nxt)
 
-    return F.aggregate(flags, start, step, settled)
+    return F.aggregate(signed, start, step, settled)
 
 
 def index_edge_entries(index: DataFrame) -> int:
@@ -198,7 +202,10 @@ class ZoneIndex:
         name = locate(F.col(x), F.col(y), F.col(f"{tag}_e"))
         if unknown is not None:
             name = F.coalesce(name, F.lit(unknown))
-        return joined.withColumn(out, name).drop(tag, f"{tag}_e")
+        # The one-element explode makes the label a generated column: a later filter on it
+        # stays above the lookup instead of being pushed below it and evaluating it twice.
+        keep = [c for c in joined.columns if c not in (tag, f"{tag}_e")]
+        return joined.select(*keep, F.explode(F.array(name)).alias(out))
 
 
 def assign_trip_zones(trips: DataFrame, index: ZoneIndex) -> DataFrame:

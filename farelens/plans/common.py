@@ -37,4 +37,4 @@ def zone_index(spark: SparkSession, data_dir: str, doc: str = BOROUGH_DOC) -> Z.
 
 
 def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "map_features")
+    return read_table(spark, data_dir, "map_features", spread=True)
