@@ -38,13 +38,12 @@ class Shape:
         self.paths: list[np.ndarray] = []
         segs, left, ends = [], [], []
         if self.dim == 0:
-            self.points = np.array([p[0][0] for p in parts], dtype=float).reshape(-1, 2)[:, :2]
+            self.points = _xy([p[0][0] for p in parts])
         elif self.dim == 1:
             counts: dict[tuple, int] = {}
             for part in parts:
                 for path in part:
-                    arr = np.array(path, dtype=float).reshape(-1, 2)[:, :2] \
-                        if len(path) else np.zeros((0, 2))
+                    arr = _xy(path)
                     self.paths.append(arr)
                     if len(arr) >= 2:
                         segs.append(np.hstack([arr[:-1], arr[1:]]))
@@ -55,7 +54,7 @@ class Shape:
         else:
             for part in parts:
                 for k, ring in enumerate(part):
-                    arr = np.array(ring, dtype=float).reshape(-1, 2)[:, :2]
+                    arr = _xy(ring)
                     if len(arr) < 2:
                         continue
                     if not np.array_equal(arr[0], arr[-1]):
@@ -76,6 +75,11 @@ class Shape:
         self.vertices = np.vstack(verts) if verts else np.zeros((0, 2))
 
 
+def _xy(positions) -> np.ndarray:
+    """x and y of each position as an (n, 2) array; extra coordinates are ignored."""
+    return np.array([p[:2] for p in positions], dtype=float).reshape(-1, 2)
+
+
 def _signed_area(ring: np.ndarray) -> float:
     x = ring[:, 0] - ring[0, 0]
     y = ring[:, 1] - ring[0, 1]

@@ -70,11 +70,26 @@ def feature_members(feature: Column, srid: int = G.DEFAULT_SRID) -> dict[str, Co
         "has_geometry": F.coalesce(has_geometry, F.lit(False)),
         "geometry_type_raw": F.try_variant_get(gvar, "$.type", "string"),
         "geometry": geom,
+        "geometry_json": F.when(ok, F.to_json(gvar)),
         "geometry_type": F.when(ok, geom["type"]),
         "error": error,
     }
 
 
+_PARSED_MEMBERS = ["has_id", "id", "id_json", "properties", "properties_json", "geometry",
+                   "geometry_json", "geometry_type", "error"]
+
+
+def _parsed_members(m: dict[str, Column]) -> Column:
+    """The parsed members as generated columns.
+
+    A one-row ``inline`` turns them into the output of a generator, so a later filter on them
+    (``error IS NULL``) stays above the parse instead of being pushed below it and parsing the
+    document twice.
+    """
+    return F.inline(F.array(F.struct(*[m[k].alias(k) for k in _PARSED_MEMBERS])))
+
+
 # --- FeatureCollection documents --------------------------------------------------------------
 
 def _documents(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -128,19 +143,15 @@ def parse_feature_documents(docs: DataFrame, doc_names: list[str] | None = None,
     """Features of the named collection documents with parsed members.
 
     Columns: doc_name, position, has_id, id, id_json, properties (variant), properties_json,
-    geometry (struct), geometry_type, error.
+    geometry (struct), geometry_json (the geometry as canonical JSON text), geometry_type,
+    error.
     """
     if doc_names is not None:
         docs = docs.where(F.col("doc_name").isin(*doc_names))
     rows = feature_rows(docs, strict=strict)
     m = feature_members(F.col("feature"))
-    return rows.select(
-        "doc_name", F.col("position").cast("int").alias("position"),
-        m["has_id"].alias("has_id"), m["id"].alias("id"), m["id_json"].alias("id_json"),
-        m["properties"].alias("properties"), m["properties_json"].alias("properties_json"),
-        m["geometry"].alias("geometry"), m["geometry_type"].alias("geometry_type"),
-        m["error"].alias("error"),
-    )
+    return rows.select("doc_name", F.col("position").cast("int").alias("position"),
+                       _parsed_members(m))
 
 
 # --- one Feature per line -----------------------------------------------------------------------
@@ -148,19 +159,13 @@ def parse_feature_documents(docs: DataFrame, doc_names: list[str] | None = None,
 def parse_feature_lines(records: DataFrame, body: str = "body") -> DataFrame:
     """Parse one Feature document per row, keeping the other input columns.
 
-    Adds has_id, id, id_json, properties, properties_json, geometry, geometry_type and error
-    (null, ``geometry`` or ``json`` for a body that is not JSON at all).
+    Adds has_id, id, id_json, properties, properties_json, geometry, geometry_json,
+    geometry_type and error (null, ``geometry`` or ``json`` for a body that is not JSON).
     """
     feature = F.try_parse_json(F.col(body))
     m = feature_members(feature)
     keep = [c for c in records.columns if c != body]
-    return records.select(
-        *keep,
-        m["has_id"].alias("has_id"), m["id"].alias("id"), m["id_json"].alias("id_json"),
-        m["properties"].alias("properties"), m["properties_json"].alias("properties_json"),
-        m["geometry"].alias("geometry"), m["geometry_type"].alias("geometry_type"),
-        m["error"].alias("error"),
-    )
+    return records.select(*keep, _parsed_members(m))
 
 
 def geometry_summary(parsed: DataFrame, key: str = "record_id") -> DataFrame:
