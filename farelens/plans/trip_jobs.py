@@ -12,6 +12,7 @@ from farelens.operators import drivers as D
 from farelens.operators import reports as R
 from farelens.operators import trips as TR
 from farelens.plans import common as C
+from farelens.plans import reference_sql as RS
 from farelens.session import run_folder
 from farelens.sources.tables import write_table
 
@@ -184,6 +185,83 @@ def deduplicate_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("src_file").alias("files"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "G", "T", "D", "R", "TR", "C", "annotations",
-    "register_sql_functions", "run_folder", "write_table")]
+
+# --- reference SQL (DuckDB dialect) used by the tests ------------------------------------------
+
+PARSE_TRIPS_SQL = RS.PARSED_TRIPS_SQL
+VALID_TRIPS_SQL = RS.VALID_TRIPS_SQL
+QUARANTINE_TRIPS_SQL = f"""
+SELECT * FROM (SELECT *, {RS.ERRORS_SQL} AS errors FROM trip_records) WHERE len(errors) > 0"""
+PARSE_OUTCOME_COUNTS_SQL = f"""
+SELECT len(errors) = 0 AS parsed, count(*) AS rows FROM ({RS.PARSED_TRIPS_SQL}) GROUP BY 1"""
+TRIP_TIME_PARTS_SQL = RS.with_valid(f"""
+SELECT license, pickup_ts, CAST(hour(pickup_ts) AS BIGINT) AS hour,
+       CAST(pickup_ts AS DATE) AS pickup_date, {RS.EPOCH_DAY_EXPR} AS epoch_day FROM valid""")
+TRIP_DURATION_HOURS_SQL = RS.with_valid(f"""
+SELECT license, pickup_ts, dropoff_ts, {RS.DURATION_SECS_EXPR} AS duration_secs,
+       {RS.DURATION_HOURS_EXPR} AS duration_hours FROM valid""")
+TRIP_SPEED_KMH_SQL = RS.with_valid(f"""
+SELECT license, pickup_ts, distance_miles, trip_secs, distance_miles * 1.60934e0 AS distance_km,
+       {RS.SPEED_EXPR} AS speed_kmh FROM valid""")
+DURATION_HISTOGRAM_SQL = RS.with_valid(f"""
+SELECT {RS.DURATION_HOURS_EXPR} AS duration_hours, count(*) AS trips FROM valid
+GROUP BY 1 ORDER BY 1""")
+DURATION_FILTERED_TRIPS_SQL = RS.with_valid(f"""
+SELECT * FROM valid WHERE {RS.DURATION_HOURS_EXPR} BETWEEN 0 AND 3""")
+NEGATIVE_DURATION_TRIPS_SQL = RS.with_valid(f"""
+SELECT * FROM valid WHERE {RS.DURATION_HOURS_EXPR} < 0""")
+NONZERO_COORDINATE_TRIPS_SQL = RS.with_valid(f"""
+SELECT * FROM valid WHERE {RS.DURATION_HOURS_EXPR} BETWEEN 0 AND 3
+  AND pickup_lon <> 0 AND pickup_lat <> 0 AND dropoff_lon <> 0 AND dropoff_lat <> 0""")
+MOVING_TRIPS_SQL = RS.with_valid("""
+SELECT * FROM valid WHERE distance_miles <> 0 AND trip_secs <> 0""")
+_IDENTIFIED = (f"SELECT license, passengers, {RS.EPOCH_DAY_EXPR} AS epoch_day FROM valid "
+               "WHERE license IS NOT NULL AND license <> 'null'")
+IDENTIFIED_TRIPS_SQL = RS.with_valid(_IDENTIFIED)
+DISTINCT_DRIVERS_SQL = RS.with_valid("""
+SELECT count(DISTINCT license) + max(CASE WHEN license IS NULL THEN 1 ELSE 0 END) AS drivers
+FROM valid""")
+ACTIVE_DAYS_BY_DRIVER_SQL = RS.with_valid(f"""
+SELECT license, count(DISTINCT epoch_day) AS active_days FROM ({_IDENTIFIED}) GROUP BY license""")
+PASSENGERS_BY_DRIVER_SQL = RS.with_valid(f"""
+SELECT license, CAST(sum(passengers) AS BIGINT) AS passengers FROM ({_IDENTIFIED})
+GROUP BY license""")
+DRIVER_ACTIVITY_SQL = RS.with_valid(f"""
+SELECT license, count(DISTINCT epoch_day) AS active_days,
+       CAST(sum(passengers) AS BIGINT) AS passengers FROM ({_IDENTIFIED}) GROUP BY license""")
+PASSENGERS_PER_CALENDAR_DAY_SQL = RS.with_valid(f"""
+SELECT license, CAST(sum(passengers) AS BIGINT) AS passengers,
+       sum(passengers) / 31.0e0 AS avg_per_day FROM ({_IDENTIFIED}) GROUP BY license
+ORDER BY avg_per_day DESC, license""")
+DRIVER_DAILY_LOADS_SQL = RS.with_valid(f"""
+SELECT license, epoch_day, count(*) AS trips, CAST(sum(passengers) AS BIGINT) AS passengers
+FROM ({_IDENTIFIED}) GROUP BY license, epoch_day""")
+DAILY_AVG_DRIVER_LOAD_SQL = RS.with_valid(f"""
+SELECT epoch_day, count(*) AS drivers, avg(p) AS avg_passengers FROM (
+  SELECT license, epoch_day, sum(passengers) AS p FROM ({_IDENTIFIED})
+  GROUP BY license, epoch_day) GROUP BY epoch_day ORDER BY avg_passengers DESC, epoch_day""")
+DRIVER_PASSENGER_LOAD_REPORT_SQL = RS.with_valid(f"""
+SELECT license, count(DISTINCT epoch_day) AS active_days,
+       CAST(sum(passengers) AS BIGINT) AS passengers,
+       sum(passengers) / count(DISTINCT epoch_day) AS passengers_per_day
+FROM ({_IDENTIFIED}) GROUP BY license ORDER BY license""")
+DRIVER_LOAD_SUMMARY_SQL = RS.with_valid(f"""
+SELECT count(*) AS drivers, max(l) AS max_load, avg(l) AS mean_load, median(l) AS median_load,
+       min(l) AS min_load FROM (
+  SELECT license, sum(passengers) / count(DISTINCT epoch_day) AS l FROM ({_IDENTIFIED})
+  GROUP BY license)""")
+LATE_TRIP_ROWS_SQL = rf"""
+SELECT src_file, strftime(pickup_ts, '%Y-%m') AS pickup_month, count(*) AS rows
+FROM ({RS.PARSED_TRIPS_SQL.replace("FROM trip_records",
+                                   "FROM trip_records WHERE pickup_datetime IS NOT NULL")})
+WHERE NOT list_contains(errors, 'pickup_datetime')
+  AND strftime(pickup_ts, '%Y-%m') <> regexp_extract(src_file, 'trips_(\d{{4}})_(\d{{2}})', 1)
+      || '-' || regexp_extract(src_file, 'trips_(\d{{4}})_(\d{{2}})', 2)
+GROUP BY src_file, pickup_month"""
+SQL_TRIP_FUNCTIONS_SQL = RS.with_valid(f"""
+SELECT license, pickup_ts, {RS.DURATION_HOURS_EXPR} AS trip_hours, {RS.SPEED_EXPR} AS speed_kmh,
+       {RS.EPOCH_DAY_EXPR} AS epoch_day FROM valid""")
+DEDUPLICATE_TRIP_RECORDS_SQL = f"""
+SELECT {", ".join(TR.RAW_TRIP_COLUMNS)}, count(*) AS copies, min(src_file) AS first_file,
+       count(DISTINCT src_file) AS files
+FROM trip_records GROUP BY ALL"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import waits as W
 from farelens.plans import common as C
+from farelens.plans import reference_sql as RS
 from farelens.session import run_folder
 from farelens.sources.tables import write_table
 
@@ -51,3 +52,19 @@ def fare_wait_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "fare_wait_histogram_report")
     return write_table(W.wait_histogram(_waits(spark, data_dir)), f"{out}/report") \
         .orderBy("hours")
+
+
+# --- reference SQL (DuckDB dialect) used by the tests ------------------------------------------
+
+DRIVER_TIMELINES_SQL = RS.with_zoned(
+    f"SELECT license, seq, pickup_ts, dropoff_ts FROM ({RS.TIMELINE_SELECT})")
+DRIVER_WAITS_SQL = RS.with_zoned(RS.WAITS_SELECT)
+FILTERED_WAITS_SQL = RS.with_zoned(
+    f"SELECT * FROM ({RS.WAITS_SELECT}) WHERE wait_secs > 0 AND wait_secs < 14400")
+FARE_WAIT_BY_ZONE_REPORT_SQL = RS.with_zoned(f"""
+SELECT zone, count(*) AS waits, avg(wait_secs) AS avg_wait_secs,
+       stddev_samp(wait_secs) AS stddev_wait_secs
+FROM ({RS.WAITS_SELECT}) WHERE wait_secs > 0 AND wait_secs < 14400 GROUP BY zone""")
+FARE_WAIT_HISTOGRAM_REPORT_SQL = RS.with_zoned(f"""
+SELECT CAST(floor(wait_secs / 3600.0e0) AS BIGINT) AS hours, count(*) AS waits
+FROM ({RS.WAITS_SELECT}) GROUP BY 1 ORDER BY 1""")

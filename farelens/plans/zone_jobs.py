@@ -11,6 +11,7 @@ from farelens.operators import reports as R
 from farelens.operators import trips as TR
 from farelens.operators import zones as Z
 from farelens.plans import common as C
+from farelens.plans import reference_sql as RS
 from farelens.session import run_folder
 from farelens.sources import geojson as GJ
 from farelens.sources.tables import write_table
@@ -187,3 +188,52 @@ def export_zone_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "export_zone_collection")
     docs.select("body").write.text(f"{out}/collections")
     return docs.select("doc_name", "features_out", "body")
+
+
+# --- reference SQL (DuckDB dialect) used by the tests ------------------------------------------
+
+ASSIGN_TRIP_ZONES_SQL = RS.with_zoned("SELECT * FROM zoned")
+INTRA_ZONE_TRIPS_SQL = RS.with_zoned(f"""
+SELECT {RS.TRIP_COLUMNS_SQL}, pickup_zone AS zone FROM zoned
+WHERE distance_miles <> 0 AND trip_secs <> 0 AND pickup_zone = dropoff_zone
+  AND pickup_zone <> 'NA'""")
+SPEED_CAPPED_TRIPS_SQL = RS.with_zoned(
+    f"SELECT license, pickup_ts, zone, distance_miles, trip_secs, speed_kmh "
+    f"FROM ({RS.SPEED_CAPPED_SELECT})")
+LOCATED_PICKUPS_SQL = RS.with_zoned(
+    "SELECT pickup_zone AS zone, pickup_hour FROM zoned WHERE pickup_zone <> 'NA'")
+UNLOCATED_DROPOFFS_SQL = RS.with_zoned(f"""
+SELECT {RS.TRIP_COLUMNS_SQL} FROM zoned
+WHERE {RS.DURATION_HOURS_EXPR} BETWEEN 0 AND 3 AND dropoff_zone = 'NA'""")
+OVERALL_AVG_SPEED_SQL = RS.with_zoned(
+    f"SELECT avg(speed_kmh) AS avg_speed_kmh, count(*) AS trips FROM ({RS.SPEED_CAPPED_SELECT})")
+PICKUPS_BY_ZONE_HOUR_SQL = RS.with_zoned("""
+SELECT pickup_zone AS zone, pickup_hour, count(*) AS pickups FROM zoned
+WHERE pickup_zone <> 'NA' GROUP BY 1, 2""")
+SPEED_BY_ZONE_REPORT_SQL = RS.with_zoned(f"""
+SELECT zone, avg(speed_kmh) AS avg_speed_kmh, count(*) AS trips FROM ({RS.SPEED_CAPPED_SELECT})
+GROUP BY zone ORDER BY avg_speed_kmh DESC, zone""")
+FASTEST_ZONES_TOP10_SQL = RS.with_zoned(f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_speed_kmh DESC, zone) AS INTEGER) AS position,
+       zone, avg_speed_kmh FROM (
+  SELECT zone, avg(speed_kmh) AS avg_speed_kmh FROM ({RS.SPEED_CAPPED_SELECT}) GROUP BY zone)
+ORDER BY position LIMIT 10""")
+SPEED_BY_ZONE_HOUR_SQL = RS.with_zoned(f"""
+SELECT zone, pickup_hour, count(*) AS trips, avg(speed_kmh) AS avg_speed_kmh
+FROM ({RS.SPEED_CAPPED_SELECT}) GROUP BY zone, pickup_hour""")
+PEAK_PICKUP_HOUR_REPORT_SQL = RS.with_zoned("""
+SELECT zone, pickup_hour AS peak_hour, pickups FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone ORDER BY pickups DESC, pickup_hour) AS rn
+  FROM (SELECT pickup_zone AS zone, pickup_hour, count(*) AS pickups FROM zoned
+        WHERE pickup_zone <> 'NA' GROUP BY 1, 2)) WHERE rn = 1""")
+ZONE_TRIP_MATRIX_SQL = RS.with_zoned("""
+SELECT pickup_zone, dropoff_zone, count(*) AS trips, CAST(sum(passengers) AS BIGINT) AS passengers
+FROM zoned GROUP BY 1, 2""")
+TRIP_CLEANING_REPORT_SQL = RS.with_zoned(f"""
+SELECT 'duration' AS stage, dropoff_zone AS zone, count(*) AS trips FROM zoned
+WHERE {RS.DURATION_HOURS_EXPR} BETWEEN 0 AND 3 GROUP BY 2
+UNION ALL
+SELECT 'coordinates', dropoff_zone, count(*) FROM zoned
+WHERE {RS.DURATION_HOURS_EXPR} BETWEEN 0 AND 3
+  AND pickup_lon <> 0 AND pickup_lat <> 0 AND dropoff_lon <> 0 AND dropoff_lat <> 0
+GROUP BY 2""")
