@@ -10,8 +10,9 @@ horizontal band of height ``1 / bands_per_degree`` that they span, and the bands
 into one row each. A point joins the single row of its own band (an equi-join, broadcast when
 the index is small enough) and runs an even-odd ray cast over that band's edges only, so each
 trip is neither duplicated nor shuffled. The sign of each edge test is exact: a floating-point
-result too close to zero is recomputed in decimal arithmetic, so points written exactly on an
-edge are treated as on it.
+result too close to zero is recomputed in decimal arithmetic (12 decimal places, so that a
+product of two coordinate differences still fits Spark's 38 digits exactly), and points written
+exactly on an edge are treated as on it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ DEFAULT_BANDS_PER_DEGREE = 512
 # Largest index, in edge entries, that is broadcast to every executor (about 64 bytes each).
 DEFAULT_BROADCAST_EDGE_LIMIT = 2_000_000
 _MAX_ABS_COORD = 1.0e6
-_EXACT = "decimal(17,7)"
+_EXACT = "decimal(16,12)"
 
 
 class ZoneLoadError(ValueError):

@@ -83,7 +83,7 @@ def with_valid(select: str) -> str:
 
 def _zone_points_sql(doc: str) -> str:
     """Zone of every distinct trip end point, by a ray cast in exact decimals."""
-    dec = "DECIMAL(18,9)"
+    dec = "DECIMAL(18,12)"
     return f"""
 zone_feats AS (
   SELECT i AS position, json_extract(body, '$.features[' || i || ']') AS f
