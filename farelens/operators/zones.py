@@ -172,7 +172,11 @@ def locate(px: Column, py: Column, edges: Column) -> Column:
 
 
 def index_edge_entries(index: DataFrame) -> int:
-    """Edge entries in an index: the measured size used to decide on broadcasting."""
+    """Edge entries in an index: the measured size used to decide on broadcasting.
+
+    The index is built from zone documents, whose number of bands is bounded by their extent,
+    so the sum is one small aggregation.
+    """
     row = index.agg(F.sum(F.size("edges")).alias("n")).collect()[0]
     return int(row.n or 0)
 

@@ -37,6 +37,16 @@ def parse_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.parse_outcome_counts(C.raw_trips(spark, data_dir))
 
 
+def parse_error_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed values per raw column and source file: where the feed's data quality slips.
+
+    One row per (src_file, raw_column) with at least one malformed value, with the count.
+    """
+    bad = TR.quarantine_trips(C.raw_trips(spark, data_dir))
+    return (bad.select("src_file", F.explode("errors").alias("raw_column"))
+            .groupBy("src_file", "raw_column").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def trip_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup hour, calendar date and epoch day of each valid trip."""
     return TR.with_time_parts(C.valid_trips(spark, data_dir)).select(
@@ -258,6 +268,10 @@ WHERE NOT list_contains(errors, 'pickup_datetime')
   AND strftime(pickup_ts, '%Y-%m') <> regexp_extract(src_file, 'trips_(\d{{4}})_(\d{{2}})', 1)
       || '-' || regexp_extract(src_file, 'trips_(\d{{4}})_(\d{{2}})', 2)
 GROUP BY src_file, pickup_month"""
+PARSE_ERROR_COLUMNS_SQL = f"""
+SELECT src_file, raw_column, count(*) AS rows FROM (
+  SELECT src_file, unnest(errors) AS raw_column FROM ({RS.PARSED_TRIPS_SQL}))
+GROUP BY src_file, raw_column"""
 SQL_TRIP_FUNCTIONS_SQL = RS.with_valid(f"""
 SELECT license, pickup_ts, {RS.DURATION_HOURS_EXPR} AS trip_hours, {RS.SPEED_EXPR} AS speed_kmh,
        {RS.EPOCH_DAY_EXPR} AS epoch_day FROM valid""")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators.trips import RAW_TRIP_COLUMNS
+from farelens.session import at_most
 
 MAX_FIELDS = 24
 DEFAULT_BROADCAST_FILES = 200_000
@@ -38,7 +39,7 @@ def read_trip_csv_lines(lines: DataFrame, columns: list[str] | None = None,
     cleaned = lines.select("src_file", "line_no", text.alias("text"))
     headers = cleaned.where(F.col("line_no") == 1).select(
         "src_file", F.transform(_fields(F.col("text")), lambda h: F.trim(h)).alias("names"))
-    if headers.count() <= broadcast_files:
+    if at_most(headers, broadcast_files):
         headers = F.broadcast(headers)
     data = cleaned.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != F.lit("")))
     rows = data.join(headers, on="src_file").select(
