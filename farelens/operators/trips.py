@@ -56,8 +56,10 @@ def _parsed_columns(raw: DataFrame) -> tuple[dict[str, Column], Column]:
     for name, parser in _PARSED:
         value, malformed = parser(F.col(name))
         values[name] = value
-        flags.append(F.when(malformed, F.lit(name)))
-    errors = F.array_compact(F.array(*flags))
+        flags.append(F.when(malformed, F.array(F.lit(name)))
+                     .otherwise(F.array().cast("array<string>")))
+    # concat of conditional one-element arrays keeps the expression inside generated code
+    errors = F.concat(*flags)
     return values, errors
 
 
