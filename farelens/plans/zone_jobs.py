@@ -37,16 +37,19 @@ def rank_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.zone_table(spark, data_dir).select("position", "name", "cartodb_id", "area", "rank")
 
 
-def zone_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chosen properties of every borough and neighbourhood feature as typed columns."""
+ZONE_PROPERTY_TYPES = {"name": "string", "cartodb_id": "int", "code": "string",
+                       "meta.source": "string"}
+
+
+def zone_properties(spark: SparkSession, data_dir: str,
+                    required: tuple[str, ...] = ()) -> DataFrame:
+    """Chosen properties of every borough and neighbourhood feature as typed columns.
+
+    With ``required=("name", "cartodb_id")`` a feature missing either fails the query.
+    """
     feats = GJ.parse_feature_documents(C.boundary_docs(spark, data_dir), ZONE_DOCS)
-    p = F.col("properties")
-    return feats.select(
-        "doc_name", "position",
-        F.try_variant_get(p, "$.name", "string").alias("name"),
-        F.try_variant_get(p, "$.cartodb_id", "int").alias("cartodb_id"),
-        F.try_variant_get(p, "$.code", "string").alias("code"),
-        F.try_variant_get(p, "$.meta.source", "string").alias("meta_source"))
+    typed = GJ.select_properties(feats, ZONE_PROPERTY_TYPES, required=required)
+    return typed.select("doc_name", "position", "name", "cartodb_id", "code", "meta_source")
 
 
 def zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,26 @@ def _parsed_members(m: dict[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*[m[k].alias(k) for k in _PARSED_MEMBERS])))
 
 
+def select_properties(df: DataFrame, fields: dict[str, str], properties: str = "properties",
+                      required: tuple[str, ...] = ()) -> DataFrame:
+    """Add typed columns read from a feature's properties (a variant column).
+
+    ``fields`` maps a dotted property path (``meta.source``) to a Spark SQL type. A missing or
+    null member, or one that cannot be read as the type, gives null; a path listed in
+    ``required`` instead fails the query with a message naming the property.
+    """
+    out = df
+    for path, sql_type in fields.items():
+        json_path = "$" + "".join(f"['{part}']" for part in path.split("."))
+        value = F.try_variant_get(F.col(properties), json_path, sql_type)
+        if path in required:
+            value = F.when(value.isNotNull(), value).otherwise(F.raise_error(F.lit(
+                f"feature property '{path}' is missing or not of type {sql_type}"))
+                .cast(sql_type))
+        out = out.withColumn(path.replace(".", "_"), value)
+    return out
+
+
 # --- FeatureCollection documents --------------------------------------------------------------
 
 def _documents(docs: DataFrame, body: str = "body") -> DataFrame:

@@ -120,3 +120,18 @@ def test_collections(spark):
     assert json.loads(body) == {"type": "GeometryCollection", "geometries": [
         {"type": "Point", "coordinates": [1.0, 2.0]},
         {"type": "LineString", "coordinates": [[0.0, 0.0], [1.0, 1.5]]}]}
+
+
+def test_select_properties_required_mode(spark):
+    import pytest
+    df = spark.createDataFrame([(1, '{"properties":{"name":"A","cartodb_id":3,'
+                                    '"meta":{"source":"s"}}}'),
+                                (2, '{"properties":{"cartodb_id":"x"}}')],
+                               "record_id long, body string")
+    p = GJ.parse_feature_lines(df)
+    fields = {"name": "string", "cartodb_id": "int", "meta.source": "string"}
+    rows = {r.record_id: r for r in GJ.select_properties(p, fields).collect()}
+    assert (rows[1].name, rows[1].cartodb_id, rows[1].meta_source) == ("A", 3, "s")
+    assert (rows[2].name, rows[2].cartodb_id, rows[2].meta_source) == (None, None, None)
+    with pytest.raises(Exception, match="name"):
+        GJ.select_properties(p, fields, required=("name",)).collect()
