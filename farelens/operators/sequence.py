@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.session import at_most
+from farelens.session import at_most, checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -37,6 +37,7 @@ def number_within_groups(df: DataFrame, key: str, order: list[Column | str], out
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     if checkpoint:
+        checkpoint_root(spark)
         ranged = ranged.checkpoint(eager=True)
     chunks = ranged.groupBy("_pid", key).agg(F.min("_mid").alias("_first"),
                                              F.count(F.lit(1)).alias("_cnt"))

@@ -18,19 +18,24 @@ RECOMMENDED_CONF = {
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+FALLBACK_FOLDER = "_farelens_checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder where jobs write their tables and cut lineage.
 
-    Jobs write their tables and cut lineage there, so that every executor can reach them.
+    It is ``spark.checkpoint.dir`` when the session names one. Otherwise a folder under the
+    session's warehouse directory (the shared storage for managed tables) is used and set as
+    the session's checkpoint folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    warehouse = spark.conf.get(WAREHOUSE_CONF).rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{warehouse}/{FALLBACK_FOLDER}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
