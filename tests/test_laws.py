@@ -144,3 +144,21 @@ def test_counting_laws(spark, small_dir):
     assert hist.agg(F.sum("waits")).collect()[0][0] == waits
     nb = spatial_jobs.neighborhoods_within_boroughs(spark, small_dir)
     assert nb.count() == nb.select("nb_position", "borough_position").distinct().count()
+
+
+def test_point_containment_agrees_with_zone_lookup(spark, small_dir):
+    from farelens.operators import zones as Z
+    from farelens.plans import common as C
+    pairs = spatial_jobs.join_contains(spark, small_dir)
+    good = spatial_jobs._good_features(spark, small_dir).where("geometry.type = 'Point'")
+    pts = good.select("record_id",
+                      F.col("geometry.parts")[0][0][0]["x"].alias("x"),
+                      F.col("geometry.parts")[0][0][0]["y"].alias("y"))
+    nb = C.zone_table(spark, small_dir, C.NEIGHBORHOOD_DOC) \
+        .withColumn("key", F.col("position").cast("string"))
+    located = Z.ZoneIndex(nb, name_col="key").assign(pts, "x", "y", "nb", unknown=None) \
+        .where("nb IS NOT NULL")
+    by_lookup = {(int(r.nb), r.record_id) for r in located.collect()}
+    by_join = {(r.nb_position, r.record_id) for r in
+               pairs.join(pts.select("record_id"), "record_id").collect()}
+    assert by_lookup and by_lookup == by_join
