@@ -33,17 +33,24 @@ def driver_timelines(cleaned: DataFrame) -> DataFrame:
                                 out="seq")
 
 
-def driver_waits(timelines: DataFrame, index: ZoneIndex) -> DataFrame:
-    """For each trip but a licence's last: zone of its drop-off and seconds to the next pickup."""
+def driver_waits(timelines: DataFrame, index: ZoneIndex,
+                 with_dropoff_hour: bool = False) -> DataFrame:
+    """For each trip but a licence's last: zone of its drop-off and seconds to the next pickup.
+
+    With ``with_dropoff_hour`` the wall-clock hour of the drop-off is kept as ``dropoff_hour``.
+    """
     cur = index.assign(
         timelines.select("license", "seq", "dropoff_ts", "dropoff_lon", "dropoff_lat"),
         "dropoff_lon", "dropoff_lat", "zone")
     nxt = timelines.select("license", (F.col("seq") - 1).alias("seq"),
                            F.col("pickup_ts").alias("next_pickup_ts"))
     pairs = cur.join(nxt, on=["license", "seq"], how="inner")
+    extra = [F.hour("dropoff_ts").cast("bigint").alias("dropoff_hour")] \
+        if with_dropoff_hour else []
     return pairs.select(
         "license", "seq", "zone",
-        (F.col("next_pickup_ts") - F.col("dropoff_ts")).cast("bigint").alias("wait_secs"))
+        (F.col("next_pickup_ts") - F.col("dropoff_ts")).cast("bigint").alias("wait_secs"),
+        *extra)
 
 
 def filtered_waits(waits: DataFrame, max_secs: int = DEFAULT_MAX_WAIT_SECS) -> DataFrame:
@@ -56,6 +63,13 @@ def wait_stats_by_zone(waits: DataFrame) -> DataFrame:
         F.stddev_samp("wait_secs").alias("stddev_wait_secs"))
 
 
+def wait_stats_by_zone_hour(waits: DataFrame) -> DataFrame:
+    """Count, mean and sample deviation of waits per drop-off zone and drop-off hour."""
+    return waits.groupBy("zone", "dropoff_hour").agg(
+        F.count(F.lit(1)).alias("waits"), F.avg("wait_secs").alias("avg_wait_secs"),
+        F.stddev_samp("wait_secs").alias("stddev_wait_secs"))
+
+
 def wait_histogram(waits: DataFrame) -> DataFrame:
     """Waits per whole hour, a true floor (-1 s is hour -1), ascending."""
     return (waits.groupBy(F.floor(F.col("wait_secs") / F.lit(3600)).cast("bigint").alias("hours"))

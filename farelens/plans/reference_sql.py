@@ -192,6 +192,7 @@ WHERE {DURATION_HOURS_EXPR} BETWEEN 0 AND 3
 
 WAITS_SELECT = f"""
 SELECT a.license, a.seq, a.dropoff_zone AS zone,
-       CAST(epoch(b.pickup_ts) - epoch(a.dropoff_ts) AS BIGINT) AS wait_secs
+       CAST(epoch(b.pickup_ts) - epoch(a.dropoff_ts) AS BIGINT) AS wait_secs,
+       CAST(hour(a.dropoff_ts) AS BIGINT) AS dropoff_hour
 FROM ({TIMELINE_SELECT}) a JOIN ({TIMELINE_SELECT}) b
   ON a.license = b.license AND b.seq = a.seq + 1"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions import geometry as G
-from farelens.functions import trip as T
 from farelens.functions.sql import register_sql_functions
 from farelens.operators import drivers as D
 from farelens.operators import reports as R

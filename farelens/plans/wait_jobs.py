@@ -47,6 +47,17 @@ def fare_wait_by_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, f"{out}/report")
 
 
+def fare_wait_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of the wait for the next fare per drop-off zone and hour of day.
+
+    Same waits as the zone report (strictly between zero and four hours); shows when, not only
+    where, drivers wait longest.
+    """
+    waits = W.driver_waits(W.driver_timelines(_cleaned(spark, data_dir)),
+                           C.zone_index(spark, data_dir), with_dropoff_hour=True)
+    return W.wait_stats_by_zone_hour(W.filtered_waits(waits))
+
+
 def fare_wait_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver waits per whole-hour bucket, negative and long waits included."""
     out = run_folder(spark, "fare_wait_histogram_report")
@@ -58,13 +69,19 @@ def fare_wait_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DRIVER_TIMELINES_SQL = RS.with_zoned(
     f"SELECT license, seq, pickup_ts, dropoff_ts FROM ({RS.TIMELINE_SELECT})")
-DRIVER_WAITS_SQL = RS.with_zoned(RS.WAITS_SELECT)
+DRIVER_WAITS_SQL = RS.with_zoned(
+    f"SELECT license, seq, zone, wait_secs FROM ({RS.WAITS_SELECT})")
 FILTERED_WAITS_SQL = RS.with_zoned(
-    f"SELECT * FROM ({RS.WAITS_SELECT}) WHERE wait_secs > 0 AND wait_secs < 14400")
+    f"SELECT license, seq, zone, wait_secs FROM ({RS.WAITS_SELECT}) "
+    f"WHERE wait_secs > 0 AND wait_secs < 14400")
 FARE_WAIT_BY_ZONE_REPORT_SQL = RS.with_zoned(f"""
 SELECT zone, count(*) AS waits, avg(wait_secs) AS avg_wait_secs,
        stddev_samp(wait_secs) AS stddev_wait_secs
 FROM ({RS.WAITS_SELECT}) WHERE wait_secs > 0 AND wait_secs < 14400 GROUP BY zone""")
+FARE_WAIT_BY_ZONE_HOUR_SQL = RS.with_zoned(f"""
+SELECT zone, dropoff_hour, count(*) AS waits, avg(wait_secs) AS avg_wait_secs,
+       stddev_samp(wait_secs) AS stddev_wait_secs
+FROM ({RS.WAITS_SELECT}) WHERE wait_secs > 0 AND wait_secs < 14400 GROUP BY zone, dropoff_hour""")
 FARE_WAIT_HISTOGRAM_REPORT_SQL = RS.with_zoned(f"""
 SELECT CAST(floor(wait_secs / 3600.0e0) AS BIGINT) AS hours, count(*) AS waits
 FROM ({RS.WAITS_SELECT}) GROUP BY 1 ORDER BY 1""")
