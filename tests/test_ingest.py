@@ -94,3 +94,19 @@ def test_merge_keeps_latest_file_and_is_idempotent(spark):
     assert out["M1"].src_file == "f2" and out["M1"].passenger_count == "2"
     assert out["M1"].versions == 3 and out["other"].versions == 1
     assert table.current().count() == 2
+
+
+def test_csv_files_on_storage(spark, tmp_path):
+    from farelens.sources.csv_text import read_trip_csv_files
+    # made-up trip files: one with spaces after the header commas
+    header = ", ".join(RAW_COLUMNS[:-1])
+    row = "M9,L9,CMT,1,N,2019-01-01 00:00:00,2019-01-01 00:10:00,1,600,.70,-73.9,40.7,-73.8,40.8"
+    (tmp_path / "trips_2019_01_z0000.csv").write_text(header + "\n" + row + "\n")
+    (tmp_path / "trips_2019_02_z0000.csv").write_text(HEADER + "\n" + row.replace("M9", "M8")
+                                                      + "\n")
+    df = read_trip_csv_files(spark, str(tmp_path))
+    rows = {r.src_file: r for r in df.collect()}
+    assert set(rows) == {"trips_2019_01_z0000.csv", "trips_2019_02_z0000.csv"}
+    assert rows["trips_2019_01_z0000.csv"].trip_distance == ".70"
+    assert rows["trips_2019_02_z0000.csv"].medallion == "M8"
+    assert df.columns == RAW_COLUMNS
