@@ -48,22 +48,18 @@ def _coords(coords: Column, depth: int) -> Column:
     return F.try_variant_get(coords, "$", "array<" * depth + "double" + ">" * depth)
 
 
-def geometry_from_variant(geometry: Column, srid: int = DEFAULT_SRID) -> tuple[Column, Column]:
-    """Parse a GeoJSON geometry held as a variant.
-
-    Returns ``(geometry_struct, ok)``. ``ok`` is false when the member is absent or null, the
-    type is unknown, or the coordinates are not nested number arrays of the depth the type
-    needs (numbers written as text are refused). Unclosed rings are kept as written.
-    """
-    gtype = F.try_variant_get(geometry, "$.type", "string")
-    coords = F.variant_get(geometry, "$.coordinates", "variant")
+def _shape_check(gtype: Column, coords: Column) -> Column:
     schema = F.schema_of_variant(coords)
     shape_ok = F.lit(False)
     for name, depth in COORDINATE_DEPTH.items():
         regex = "^" + "ARRAY<" * depth + _NUMBER_LEAF + ">" * depth + "$"
         shape_ok = F.when(gtype == name, schema.rlike(regex)).otherwise(shape_ok)
+    return shape_ok
+
+
+def _parts(gtype: Column, coords: Column) -> Column:
     c1, c2, c3, c4 = (_coords(coords, d) for d in (1, 2, 3, 4))
-    parts = (
+    return (
         F.when(gtype == "Point", F.array(F.array(F.array(_vertex(c1)))))
         .when(gtype == "MultiPoint", F.transform(c2, lambda p: F.array(F.array(_vertex(p)))))
         .when(gtype == "LineString", F.array(F.array(F.transform(c2, _vertex))))
@@ -75,15 +71,46 @@ def geometry_from_variant(geometry: Column, srid: int = DEFAULT_SRID) -> tuple[C
               F.transform(c4, lambda poly: F.transform(
                   poly, lambda ring: F.transform(ring, _vertex))))
     )
-    ok = F.coalesce(
-        shape_ok & F.forall(all_vertices(parts),
-                            lambda v: v["x"].isNotNull() & v["y"].isNotNull()),
-        F.lit(False))
+
+
+def _complete(parts: Column) -> Column:
+    return F.forall(all_vertices(parts), lambda v: v["x"].isNotNull() & v["y"].isNotNull())
+
+
+def geometry_from_variant(geometry: Column, srid: int = DEFAULT_SRID) -> tuple[Column, Column]:
+    """Parse a GeoJSON geometry held as a variant.
+
+    Returns ``(geometry_struct, ok)``. ``ok`` is false when the member is absent or null, the
+    type is unknown, or the coordinates are not nested number arrays of the depth the type
+    needs (numbers written as text are refused). Unclosed rings are kept as written.
+    ``with_geometry`` computes the same columns in stages, evaluating each step once.
+    """
+    gtype = F.try_variant_get(geometry, "$.type", "string")
+    coords = F.variant_get(geometry, "$.coordinates", "variant")
+    parts = _parts(gtype, coords)
+    ok = F.coalesce(_shape_check(gtype, coords) & _complete(parts), F.lit(False))
     value = F.when(ok, F.struct(gtype.alias("type"), F.lit(srid).alias("srid"),
                                 parts.alias("parts")))
     return value, ok
 
 
+def with_geometry(df, geometry: str, out: str = "geometry", ok_col: str = "geometry_ok",
+                  srid: int = DEFAULT_SRID):
+    """Add the parsed geometry struct ``out`` and its validity ``ok_col`` from variant column
+    ``geometry``, one projection per step so that no step is evaluated twice."""
+    staged = df.withColumn("_gtype", F.try_variant_get(F.col(geometry), "$.type", "string")) \
+        .withColumn("_coords", F.variant_get(F.col(geometry), "$.coordinates", "variant"))
+    staged = staged.withColumn("_shape_ok", _shape_check(F.col("_gtype"), F.col("_coords"))) \
+        .withColumn("_parts", F.when(F.col("_shape_ok"),
+                                     _parts(F.col("_gtype"), F.col("_coords"))))
+    ok = F.coalesce(F.col("_shape_ok") & _complete(F.col("_parts")), F.lit(False))
+    staged = staged.withColumn(ok_col, ok)
+    value = F.when(F.col(ok_col), F.struct(F.col("_gtype").alias("type"),
+                                           F.lit(srid).alias("srid"),
+                                           F.col("_parts").alias("parts")))
+    return staged.withColumn(out, value).drop("_gtype", "_coords", "_shape_ok", "_parts")
+
+
 def all_vertices(parts: Column) -> Column:
     return F.flatten(F.flatten(parts))
 

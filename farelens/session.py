@@ -62,3 +62,8 @@ def at_most(df, n: int) -> bool:
     all of it.
     """
     return df.limit(n + 1).count() <= n
+
+
+def bounded_count(df, n: int) -> int:
+    """``min(count, n + 1)``: the row count when it is at most ``n``, reading at most n + 1 rows."""
+    return df.limit(n + 1).count()

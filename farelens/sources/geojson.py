@@ -80,14 +80,35 @@ _PARSED_MEMBERS = ["has_id", "id", "id_json", "properties", "properties_json", "
                    "geometry_json", "geometry_type", "error"]
 
 
-def _parsed_members(m: dict[str, Column]) -> Column:
-    """The parsed members as generated columns.
+def _parse_members(df: DataFrame, feature: str, keep: list[str]) -> DataFrame:
+    """``keep`` plus the parsed members of the Feature variant column ``feature``.
 
-    A one-row ``inline`` turns them into the output of a generator, so a later filter on them
+    The geometry is parsed in stages (``geometry.with_geometry``), each step once. The members
+    then come out of a one-row ``inline`` generator, so a later filter on them
     (``error IS NULL``) stays above the parse instead of being pushed below it and parsing the
     document twice.
     """
-    return F.inline(F.array(F.struct(*[m[k].alias(k) for k in _PARSED_MEMBERS])))
+    f = F.col(feature)
+    staged = G.with_geometry(df.withColumn("_g", F.variant_get(f, "$.geometry", "variant")),
+                             "_g", out="_geom", ok_col="_ok")
+    fid = F.variant_get(f, "$.id", "variant")
+    props = F.variant_get(f, "$.properties", "variant")
+    props = F.when(props.isNull() | F.is_variant_null(props), F.parse_json(F.lit("{}"))) \
+        .otherwise(props)
+    members = {
+        "has_id": fid.isNotNull(),
+        "id": fid,
+        "id_json": F.when(fid.isNotNull(), F.to_json(fid)),
+        "properties": props,
+        "properties_json": canonical_json(props),
+        "geometry": F.col("_geom"),
+        "geometry_json": F.when(F.col("_ok"), F.to_json(F.col("_g"))),
+        "geometry_type": F.when(F.col("_ok"), F.col("_geom")["type"]),
+        "error": F.when(f.isNull(), F.lit(JSON_ERROR))
+                  .when(~F.col("_ok"), F.lit(GEOMETRY_ERROR)),
+    }
+    return staged.select(*keep, F.inline(F.array(F.struct(
+        *[members[k].alias(k) for k in _PARSED_MEMBERS]))))
 
 
 def select_properties(df: DataFrame, fields: dict[str, str], properties: str = "properties",
@@ -168,10 +189,9 @@ def parse_feature_documents(docs: DataFrame, doc_names: list[str] | None = None,
     """
     if doc_names is not None:
         docs = docs.where(F.col("doc_name").isin(*doc_names))
-    rows = feature_rows(docs, strict=strict)
-    m = feature_members(F.col("feature"))
-    return rows.select("doc_name", F.col("position").cast("int").alias("position"),
-                       _parsed_members(m))
+    rows = feature_rows(docs, strict=strict) \
+        .withColumn("position", F.col("position").cast("int"))
+    return _parse_members(rows, "feature", ["doc_name", "position"])
 
 
 # --- one Feature per line -----------------------------------------------------------------------
@@ -182,10 +202,9 @@ def parse_feature_lines(records: DataFrame, body: str = "body") -> DataFrame:
     Adds has_id, id, id_json, properties, properties_json, geometry, geometry_json,
     geometry_type and error (null, ``geometry`` or ``json`` for a body that is not JSON).
     """
-    feature = F.try_parse_json(F.col(body))
-    m = feature_members(feature)
     keep = [c for c in records.columns if c != body]
-    return records.select(*keep, _parsed_members(m))
+    parsed = records.select(*keep, F.try_parse_json(F.col(body)).alias("_feature"))
+    return _parse_members(parsed, "_feature", keep)
 
 
 def geometry_summary(parsed: DataFrame, key: str = "record_id") -> DataFrame:
