@@ -162,3 +162,43 @@ def test_point_containment_agrees_with_zone_lookup(spark, small_dir):
     by_join = {(r.nb_position, r.record_id) for r in
                pairs.join(pts.select("record_id"), "record_id").collect()}
     assert by_lookup and by_lookup == by_join
+
+
+def test_merge_matches_latest_file_per_key(spark, small_dir):
+    from farelens.plans import ingest_jobs
+    merged = ingest_jobs.merge_trip_batch(spark, small_dir)
+    raw = spark.read.parquet(f"{small_dir}/trip_records.parquet")
+    key = ["medallion", "hack_license", "pickup_datetime"]
+    want = {tuple(r[:3]): (r.latest, r.versions) for r in raw.groupBy(*key).agg(
+        F.max("src_file").alias("latest"), F.count(F.lit(1)).alias("versions")).collect()}
+    got = {tuple(r[:3]): (r.src_file, r.versions) for r in merged.collect()}
+    assert got == want
+
+
+def test_incremental_ingest_equals_one_shot(spark, small_dir):
+    from farelens.plans import ingest_jobs
+
+    def rows(df):
+        return sorted((tuple("nan" if isinstance(v, float) and v != v else v for v in r)
+                       for r in df.collect()), key=str)
+
+    once = rows(ingest_jobs.ingest_trip_files(spark, small_dir))
+    assert once == rows(ingest_jobs.ingest_trip_files_incremental(spark, small_dir))
+    assert once == rows(trip_jobs.valid_trips(spark, small_dir))
+
+
+def test_trip_points_read_back(spark, small_dir):
+    for r in trip_jobs.trip_points(spark, small_dir).limit(500).collect():
+        if r.pickup_x != r.pickup_x or abs(r.pickup_x) == float("inf"):
+            continue
+        assert json.loads(r.pickup_geojson) == {"type": "Point",
+                                                "coordinates": [r.pickup_x, r.pickup_y]}
+        assert r.srid == 4326
+
+
+def test_csv_lines_row_count(spark, small_dir):
+    from farelens.plans import ingest_jobs
+    lines = spark.read.parquet(f"{small_dir}/trip_csv_lines.parquet")
+    data = lines.where("line_no > 1").where(
+        F.trim(F.regexp_replace("line", "\\r$", "")) != "").count()
+    assert ingest_jobs.read_trips_csv(spark, small_dir).count() == data
