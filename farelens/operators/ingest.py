@@ -113,7 +113,7 @@ class TripVersionTable:
         log = _read_or_none(self.spark, self.log)
         if log is None:
             return None
-        latest = log.agg(F.max_by("version_path", "committed").alias("p")).collect()[0].p
+        latest = log.agg(F.max_by("version_path", "version").alias("p")).collect()[0].p
         return self.spark.read.parquet(latest)
 
     def merged_files(self) -> set[str]:
@@ -137,9 +137,11 @@ class TripVersionTable:
                           *[F.col(f"r.{c}").alias(c) for c in _MERGE_VALUES]))
         path = f"{self.versions}/{uuid.uuid4().hex}"
         merged.write.parquet(path)
-        stamp = self.spark.range(1).select(F.current_timestamp().alias("t")).collect()[0].t
+        # the commit: log entries naming the new version, numbered after the latest one
+        log = _read_or_none(self.spark, self.log)
+        version = 1 if log is None else int(log.agg(F.max("version")).collect()[0][0]) + 1
         self.spark.createDataFrame(
-            [(f, path, stamp) for f in files],
-            "src_file string, version_path string, committed timestamp") \
+            [(f, path, version) for f in files],
+            "src_file string, version_path string, version bigint") \
             .write.mode("append").parquet(self.log)
         return self.spark.read.parquet(path)
