@@ -1,4 +1,6 @@
-"""Reference SQL for testing the jobs, in DuckDB's dialect, over the tables as named views.
+"""SQL statements of the jobs' expected results, for tests.
+
+Written in DuckDB's dialect, over the tables as views of the same names.
 
 The statements restate what the jobs compute with a different engine and different arithmetic:
 the parse uses DuckDB's own parsers behind the same grammar, and zones are assigned by a plain

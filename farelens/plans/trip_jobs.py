@@ -11,7 +11,7 @@ from farelens.operators import drivers as D
 from farelens.operators import reports as R
 from farelens.operators import trips as TR
 from farelens.plans import common as C
-from farelens.plans import reference_sql as RS
+from farelens.plans import expected_sql as RS
 from farelens.session import run_folder
 from farelens.sources.tables import write_table
 
@@ -195,7 +195,7 @@ def deduplicate_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB dialect) used by the tests ------------------------------------------
+# --- expected-result SQL (DuckDB dialect) used by the tests ------------------------------------------
 
 PARSE_TRIPS_SQL = RS.PARSED_TRIPS_SQL
 VALID_TRIPS_SQL = RS.VALID_TRIPS_SQL

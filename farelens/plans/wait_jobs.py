@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import waits as W
 from farelens.plans import common as C
-from farelens.plans import reference_sql as RS
+from farelens.plans import expected_sql as RS
 from farelens.session import run_folder
 from farelens.sources.tables import write_table
 
@@ -65,7 +65,7 @@ def fare_wait_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("hours")
 
 
-# --- reference SQL (DuckDB dialect) used by the tests ------------------------------------------
+# --- expected-result SQL (DuckDB dialect) used by the tests ------------------------------------------
 
 DRIVER_TIMELINES_SQL = RS.with_zoned(
     f"SELECT license, seq, pickup_ts, dropoff_ts FROM ({RS.TIMELINE_SELECT})")

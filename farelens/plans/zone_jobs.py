@@ -11,7 +11,7 @@ from farelens.operators import reports as R
 from farelens.operators import trips as TR
 from farelens.operators import zones as Z
 from farelens.plans import common as C
-from farelens.plans import reference_sql as RS
+from farelens.plans import expected_sql as RS
 from farelens.session import run_folder
 from farelens.sources import geojson as GJ
 from farelens.sources.tables import write_table
@@ -193,7 +193,7 @@ def export_zone_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_name", "features_out", "body")
 
 
-# --- reference SQL (DuckDB dialect) used by the tests ------------------------------------------
+# --- expected-result SQL (DuckDB dialect) used by the tests ------------------------------------------
 
 ASSIGN_TRIP_ZONES_SQL = RS.with_zoned("SELECT * FROM zoned")
 INTRA_ZONE_TRIPS_SQL = RS.with_zoned(f"""

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job that has expected-result SQL gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def duck(small_dir):
 
 
 @pytest.mark.parametrize("module,job", CASES)
-def test_job_matches_reference_sql(spark, duck, small_dir, module, job):
+def test_job_matches_expected_sql(spark, duck, small_dir, module, job):
     mod = {m.__name__.rsplit(".", 1)[1]: m for m in MODULES}[module]
     got = _rows(getattr(mod, job)(spark, small_dir).collect())
     want = _rows(duck.sql(getattr(mod, f"{job.upper()}_SQL")).fetchall())
