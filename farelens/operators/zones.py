@@ -188,7 +188,10 @@ class ZoneIndex:
                  bands_per_degree: int = DEFAULT_BANDS_PER_DEGREE,
                  broadcast_edge_limit: int = DEFAULT_BROADCAST_EDGE_LIMIT):
         self.bands_per_degree = bands_per_degree
-        self.index = build_zone_index(zones, id_col, name_col, bands_per_degree)
+        # The index is small and bounded by the zone document; keeping it cached means the
+        # size measurement and the broadcast read the document once. A lost cache block is
+        # rebuilt from its lineage.
+        self.index = build_zone_index(zones, id_col, name_col, bands_per_degree).cache()
         self.entries = index_edge_entries(self.index)
         self.broadcast = self.entries <= broadcast_edge_limit
 
