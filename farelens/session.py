@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,36 +19,22 @@ RECOMMENDED_CONF = {
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-WAREHOUSE_CONF = "spark.sql.warehouse.dir"
-FALLBACK_FOLDER = "_farelens_checkpoints"
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder where jobs write their tables and cut lineage.
+    """The shared folder where jobs write their tables and cut lineage: ``spark.checkpoint.dir``.
 
-    It is ``spark.checkpoint.dir`` when the session names one. Otherwise a folder under the
-    session's warehouse directory (the shared storage for managed tables) is used and set as
-    the session's checkpoint folder.
+    Every executor has to reach that folder, so a cluster session without one gets an error. In a
+    local session all tasks run in one process, and a new temporary folder serves.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    warehouse = spark.conf.get(WAREHOUSE_CONF).rstrip("/")
-    return ensure_checkpoint_dir(spark, f"{warehouse}/{FALLBACK_FOLDER}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set (local runs)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        root = spark.sparkContext.getCheckpointDir() or fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder that the driver and every executor can reach")
+        root = tempfile.mkdtemp(prefix="farelens-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -7,8 +7,6 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from farelens.session import ensure_checkpoint_dir
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,9 +17,9 @@ def spark(tmp_path_factory):
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.local.dir", str(scratch / "local"))
+               .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, str(scratch / "checkpoints"))
     yield session
     session.stop()
 
