@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
+from farelens.llm import quality_rules
 from farelens.sources.tables import read_table
 
 SHARDS = 40
@@ -23,3 +24,10 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = BS.balanced_shards(rows, F.col("key"), F.col("size"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether the quality rules keep it."""
+    judged = quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "distance")
