@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
-from farelens.llm import quality_rules
+from farelens.llm import quality_classifier, quality_rules, toxicity
+from farelens.llm.labelled import fold, labelled_sample
 from farelens.sources.tables import read_table
 
 SHARDS = 40
+PREDICT_FROM = 0.3  # the score from which label 1 is predicted
 ROW_BYTES = 16  # a row's length and id beside its text
 
 
@@ -31,3 +33,27 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def _scored(docs: DataFrame, held_out, score) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= PREDICT_FROM).cast("int"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of one fold in four."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train(labelled_sample(docs, labels, "toxic", toxicity.PER_CLASS))
+    return _scored(docs, held_out, toxicity.toxicity_score(model, F.col("text")))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of one fold in five."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.train(
+        labelled_sample(docs, labels, "quality", quality_classifier.PER_CLASS))
+    return _scored(docs, held_out, quality_classifier.quality_score(model, F.col("text")))
