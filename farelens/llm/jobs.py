@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
-from farelens.llm import quality_classifier, quality_rules, toxicity
+from farelens.llm import packing, quality_classifier, quality_rules, toxicity, wavelet_store
 from farelens.llm.labelled import fold, labelled_sample
+from farelens.session import run_folder
 from farelens.sources.tables import read_table
 
 SHARDS = 40
@@ -15,6 +18,11 @@ PREDICT_FROM = 0.3  # the score from which label 1 is predicted
 ROW_BYTES = 16  # a row's length and id beside its text
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 40 shards of nearly equal bytes, equal texts together."""
     docs = read_table(spark, data_dir, "documents")
@@ -57,3 +65,17 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.train(
         labelled_sample(docs, labels, "quality", quality_classifier.PER_CLASS))
     return _scored(docs, held_out, quality_classifier.quality_score(model, F.col("text")))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and packed into training sequences of at most 1024 tokens."""
+    return packing.packed_pieces(read_table(spark, data_dir, "documents"),
+                                 tokenizer_file("byte_bpe_50k.json"))
+
+
+def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document in succinct files, and read the documents back."""
+    path = f"{run_folder(spark, 'token_ids')}/files"
+    wavelet_store.write_documents(read_table(spark, data_dir, "documents"),
+                                  tokenizer_file("word_bpe_49k.json"), path)
+    return wavelet_store.read_documents(spark, path)
