@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
-from farelens.llm import packing, quality_classifier, quality_rules, toxicity, wavelet_store
+from farelens.llm import chat_format, packing, quality_classifier, quality_rules, toxicity, wavelet_store
 from farelens.llm.labelled import fold, labelled_sample
 from farelens.session import run_folder
 from farelens.sources.tables import read_table
@@ -79,3 +81,31 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     wavelet_store.write_documents(read_table(spark, data_dir, "documents"),
                                   tokenizer_file("word_bpe_49k.json"), path)
     return wavelet_store.read_documents(spark, path)
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """Format conversations of text turns, and digest what is read back from the result.
+
+    ``turns_sha256`` covers the role and text of every turn, each closed by a line feed;
+    ``loss_chars`` and ``loss_sha256`` cover the text that a model learns from.
+    """
+    @F.pandas_udf("n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string")
+    def digest(formatted: pd.Series, learned: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, spans in zip(formatted, learned):
+            turns = chat_format.parse(text)
+            loss = chat_format.learned_text(text, spans)
+            rows.append((len(turns), _sha256("".join(f"{role}\n{said}\n" for role, said in turns)),
+                         len(loss), _sha256(loss)))
+        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+    turns = conversations.select("conv_id", "turn", "role",
+                                 chat_format.text_part(F.col("text")).alias("parts"))
+    return (chat_format.format_conversations(turns)
+            .select("conv_id", digest("formatted", "learned").alias("digest"),
+                    F.length("formatted").cast("bigint").alias("formatted_chars"))
+            .select("conv_id", "digest.*", "formatted_chars"))
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
