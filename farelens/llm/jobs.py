@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
-from farelens.llm import chat_format, packing, quality_classifier, quality_rules, toxicity, wavelet_store
+from farelens.llm import chat_format, near_duplicates, packing, quality_classifier, quality_rules, toxicity, wavelet_store
 from farelens.llm.labelled import fold, labelled_sample
 from farelens.session import run_folder
 from farelens.sources.tables import read_table
@@ -109,3 +109,9 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept")

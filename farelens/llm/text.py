@@ -18,6 +18,7 @@ def window_hashes(words: Column, size: int) -> Column:
     """A 64-bit hash of every run of ``size`` neighbouring words, in order.
 
     A text with fewer words gives one hash of all its words, and a text without words gives none.
+    ``words`` has to be a plain column: an expression would be evaluated again for every run.
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(1)))
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
