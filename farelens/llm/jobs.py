@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
-from farelens.llm import chat_format, near_duplicates, packing, quality_classifier, quality_rules, toxicity, wavelet_store
+from farelens.llm import (chat_format, domain_mix, near_duplicates, nearest_neighbours, packing,
+                          quality_classifier, quality_rules, toxicity, wavelet_store)
 from farelens.llm.labelled import fold, labelled_sample
 from farelens.session import run_folder
 from farelens.sources.tables import read_table
@@ -115,3 +116,16 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest others of every 50th vector, among all vectors."""
+    return nearest_neighbours.nearest_vectors(
+        read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "id % 50 = 0", 5)
+
+
+def fit_document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use every document so that languages get evened-out shares of the tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return domain_mix.document_rates(docs).select("row.doc_id", "tokens", "domains", "rate",
+                                                  "copies")
