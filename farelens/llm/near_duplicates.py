@@ -186,17 +186,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     linked with nothing and kept. ``docs`` needs ``doc_id, text``; other columns are ignored.
     """
     out = run_folder(docs.sparkSession, "near_duplicates")
-    sets = write_table(shingle_sets(docs), f"{out}/sets")
+    # full sets are larger than the texts: they are stored for the listed texts only
+    sets = write_table(shingle_sets(docs).withColumn("sketch", F.slice("shingles", 1, SKETCH))
+                       .drop("shingles"), f"{out}/sets")
     members = sets.where("n_shingles > 0 and doc_id is not null")
     named = members.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"))
-    texts = (members.select(F.col("doc_id").alias("id"), "set_a", "set_b", "shingles")
-             .join(named, ["id", "set_a", "set_b"]))
-    sketches = write_table(texts.select("id", F.slice("shingles", 1, SKETCH).alias("sketch"))
-                           .dropDuplicates(["id"]), f"{out}/sketches")
+    sketches = write_table(
+        members.select(F.col("doc_id").alias("id"), "set_a", "set_b", "sketch")
+        .join(named, ["id", "set_a", "set_b"]).select("id", "sketch").dropDuplicates(["id"]),
+        f"{out}/sketches")
     lists = write_table(inverted_lists(sketches), f"{out}/lists")
     listed = write_table(
-        members.select(F.col("doc_id").alias("id"), "shingles").dropDuplicates(["id"])
-        .join(lists.select("id").distinct(), "id")
+        shingle_sets(docs.select("doc_id", "text").join(
+            lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
+        .select(F.col("doc_id").alias("id"), "shingles").dropDuplicates(["id"])
         .withColumn("sketch", F.slice("shingles", 1, SKETCH)), f"{out}/listed")
     firsts = lists.groupBy("value").agg(F.min("id").alias("a"))
     pairs = (lists.join(firsts, "value").where("id <> a").select("a", F.col("id").alias("b"))
