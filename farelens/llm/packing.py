@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from farelens.llm.tokens import ID, text_encoder
+from farelens.llm.tokens import ID, small_batches, text_encoder
 
 CAPACITY = 1024
 PART = CAPACITY // 4  # what is left of a document is cut into parts of this many tokens
@@ -109,7 +109,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         packer = _Packer(TaskContext.get().partitionId() << 32)
-        for batch in batches:
+        for batch in small_batches(batches):
             pieces = []
             ids, ends = encoder.encode_batch(batch.column("text"))
             start = 0

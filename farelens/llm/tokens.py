@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ID = np.dtype("<u4")
-CACHED_WORDS = 500_000  # words that a process remembers between batches
+CACHED_WORDS = 300_000  # words that a process remembers between batches
 
 # White space before a space: there a tokenizer may join white space across the space.
 _SPACES = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
@@ -101,6 +102,14 @@ class TextEncoder:
         return ids.to_numpy(), np.concatenate([[0], ends])[last]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since encoding takes several times a batch's memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of this process for a tokenizer file."""

@@ -21,14 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.tokens import ID, text_encoder
+from farelens.llm.tokens import ID, small_batches, text_encoder
 
 FILE_TOKENS = 1 << 21  # a file is closed after the document that reaches this many ids
 BLOCK_BITS = 512
 NO_DOC_ID = -(1 << 63)  # stands for a null doc_id in a file
 
 _MAGIC = b"WVM1"
-_HEAD = struct.Struct("<4sIQQ")  # magic, planes, documents, tokens
+_HEAD = "<4sIQQ"  # magic, planes, documents, tokens
 
 
 class WaveletMatrix:
@@ -126,17 +126,17 @@ class WaveletMatrix:
 def to_file(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
     """A file of documents: their ids, where each ends among the tokens, and the matrix."""
     matrix = WaveletMatrix.of(ids)
-    return b"".join([_HEAD.pack(_MAGIC, len(matrix.planes), len(doc_ids), len(ids)),
+    return b"".join([struct.pack(_HEAD, _MAGIC, len(matrix.planes), len(doc_ids), len(ids)),
                      doc_ids.astype("<i8").tobytes(), ends.astype("<u8").tobytes(),
                      *[plane.tobytes() for plane in matrix.planes]])
 
 
 def from_file(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     """``doc_ids, ends, matrix`` of a file."""
-    magic, planes, docs, tokens = _HEAD.unpack_from(content)
+    magic, planes, docs, tokens = struct.unpack_from(_HEAD, content)
     if magic != _MAGIC:
         raise ValueError("not a wavelet matrix file")
-    at = _HEAD.size
+    at = struct.calcsize(_HEAD)
     doc_ids, ends = (np.frombuffer(content, kind, docs, at + i * 8 * docs)
                      for i, kind in enumerate(("<i8", "<u8")))
     at, size = at + 16 * docs, -(-tokens // 8)
@@ -162,7 +162,7 @@ def write_documents(docs: DataFrame, tokenizer_path: str, path: str, end_id: int
                 "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                 "piece": pa.array([piece], pa.int32()), "tokens": [tokens], "content": [content]})
 
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, ends = encoder.encode_batch(batch.column("text"))
             start = 0
             for doc_id, end in zip(batch.column("doc_id").to_pylist(), ends):
