@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from farelens.operators.trips import RAW_TRIP_COLUMNS
 from farelens.session import at_most
 
-MAX_FIELDS = 24
 DEFAULT_BROADCAST_FILES = 200_000
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
-_FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
 
 
-def _fields(text) -> F.Column:
-    parsed = F.from_csv(text, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[F.nullif(parsed[f"f{i}"], F.lit("")) for i in range(MAX_FIELDS)])
+def _fields(text, width: int) -> F.Column:
+    """The first ``width`` fields of a line."""
+    parsed = F.from_csv(text, ", ".join(f"f{i} STRING" for i in range(width)), _CSV_OPTIONS)
+    return F.array(*[F.nullif(parsed[f"f{i}"], F.lit("")) for i in range(width)])
 
 
 def read_trip_csv_lines(lines: DataFrame, columns: list[str] | None = None,
@@ -37,13 +36,16 @@ def read_trip_csv_lines(lines: DataFrame, columns: list[str] | None = None,
     columns = columns or RAW_TRIP_COLUMNS
     text = F.regexp_replace(F.col("line"), "\r$", "")
     cleaned = lines.select("src_file", "line_no", text.alias("text"))
-    headers = cleaned.where(F.col("line_no") == 1).select(
-        "src_file", F.transform(_fields(F.col("text")), lambda h: F.trim(h)).alias("names"))
+    first_lines = cleaned.where(F.col("line_no") == 1)
+    # a header of n commas has n + 1 fields at most; the widest one decides
+    width = (first_lines.agg(F.max(F.regexp_count("text", F.lit(",")))).first()[0] or 0) + 1
+    headers = first_lines.select(
+        "src_file", F.transform(_fields(F.col("text"), width), lambda h: F.trim(h)).alias("names"))
     if at_most(headers, broadcast_files):
         headers = F.broadcast(headers)
     data = cleaned.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != F.lit("")))
     rows = data.join(headers, on="src_file").select(
-        "src_file", "line_no", _fields(F.col("text")).alias("fields"), "names")
+        "src_file", "line_no", _fields(F.col("text"), width).alias("fields"), "names")
     picks = []
     for name in columns:
         pos = F.array_position(F.col("names"), F.lit(name))

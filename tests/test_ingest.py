@@ -110,3 +110,10 @@ def test_csv_files_on_storage(spark, tmp_path):
     assert rows["trips_2019_01_z0000.csv"].trip_distance == ".70"
     assert rows["trips_2019_02_z0000.csv"].medallion == "M8"
     assert df.columns == RAW_COLUMNS
+
+
+def test_wide_csv_lines_are_read_fully(spark):
+    header = ",".join([f"extra{i}" for i in range(39)] + ["medallion"])
+    lines = spark.createDataFrame([("f.csv", 1, header), ("f.csv", 2, "," * 39 + "M1")],
+                                  "src_file string, line_no bigint, line string")
+    assert read_trip_csv_lines(lines, ["medallion"]).first().medallion == "M1"
