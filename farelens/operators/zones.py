@@ -5,14 +5,15 @@ rank: ``cartodb_id`` ascending, then larger area first, then file order. A point
 first zone, in rank order, whose *interior* contains it; a point on a boundary edge or vertex,
 inside a hole or on a hole's edge is not in that zone. A point in no zone is labelled ``NA``.
 
-Lookup uses a band index instead of testing every zone: zone edges are assigned to each
-horizontal band of height ``1 / bands_per_degree`` that they span, and the bands are grouped
-into one row each. A point joins the single row of its own band (an equi-join, broadcast when
+Lookup uses a band index instead of testing every zone: the zones' extent is cut into horizontal
+bands of equal height, whatever the coordinates' unit, and each band's row lists the edges that
+span it. A point joins the single row of its own band (an equi-join, broadcast when
 the index is small enough) and runs an even-odd ray cast over that band's edges only, so each
-trip is neither duplicated nor shuffled. The sign of each edge test is exact: a floating-point
-result too close to zero is recomputed in decimal arithmetic (12 decimal places, so that a
-product of two coordinate differences still fits Spark's 38 digits exactly), and points written
-exactly on an edge are treated as on it.
+trip is neither duplicated nor shuffled. The sign of each edge test is exact for coordinates below
+10,000: a floating-point result too close to zero is recomputed in decimal arithmetic (12 decimal
+places, so that a product of two coordinate differences still fits Spark's 38 digits exactly), and
+points written exactly on an edge are treated as on it. Larger coordinates, such as metres, keep
+the floating-point sign.
 """
 
 from __future__ import annotations
@@ -24,10 +25,9 @@ from farelens.functions import geometry as G
 from farelens.sources import geojson as GJ
 
 UNKNOWN_ZONE = "NA"
-DEFAULT_BANDS_PER_DEGREE = 512
+DEFAULT_BANDS = 256
 # Largest index, in edge entries, that is broadcast to every executor (about 64 bytes each).
 DEFAULT_BROADCAST_EDGE_LIMIT = 2_000_000
-_MAX_ABS_COORD = 1.0e6
 _EXACT = "decimal(16,12)"
 
 
@@ -35,44 +35,51 @@ class ZoneLoadError(ValueError):
     """The boundary document cannot serve as a zone table."""
 
 
-def zone_features(docs: DataFrame, doc_name: str, strict: bool = False) -> DataFrame:
-    """Parsed features of one boundary document (see ``geojson.parse_feature_documents``)."""
-    if strict:
-        return _strict_features(docs, doc_name)
-    return GJ.parse_feature_documents(docs, [doc_name])
+def zone_features(docs: DataFrame, doc_name: str) -> DataFrame:
+    """Parsed features of one boundary document (see ``geojson.parse_feature_documents``).
 
-
-def _strict_features(docs: DataFrame, doc_name: str) -> DataFrame:
+    A document that is absent or unreadable, or that has a feature without a usable geometry,
+    raises ``ZoneLoadError``.
+    """
     one = docs.where(F.col("doc_name") == doc_name)
-    errors = GJ.collection_load_errors(one).collect()
-    if errors:
-        raise ZoneLoadError(f"{doc_name}: {errors[0].reason}")
-    feats = GJ.parse_feature_documents(one, [doc_name])
-    bad = feats.where(F.col("error").isNotNull()).select("position").limit(5).collect()
-    if bad:
-        raise ZoneLoadError(
-            f"{doc_name}: features without a usable geometry at positions "
-            f"{[r.position for r in bad]}")
+    found = one.select(GJ.load_error(F.try_parse_json("body")).alias("reason")).collect()
+    if not found:
+        raise ZoneLoadError(f"{doc_name}: no such boundary document")
+    if found[0].reason:
+        raise ZoneLoadError(f"{doc_name}: {found[0].reason}")
+    feats = GJ.parse_feature_documents(one)
+    _refuse(feats.where(F.col("error").isNotNull()), f"{doc_name}: no usable geometry in")
     return feats
 
 
-def zone_table(docs: DataFrame, doc_name: str, strict: bool = False) -> DataFrame:
+def _refuse(bad: DataFrame, problem: str) -> None:
+    positions = [r.position for r in bad.select("position").limit(5).collect()]
+    if positions:
+        raise ZoneLoadError(f"{problem} the features at positions {positions}")
+
+
+def zone_table(docs: DataFrame, doc_name: str, label: str = "name", rank_by: str = "cartodb_id",
+               complete: bool = False) -> DataFrame:
     """One row per feature: position, id_json, name, cartodb_id, geometry_type, area, rank,
     geometry.
 
+    ``name`` is the property ``label`` as text, and ``cartodb_id`` the whole number in the property
+    ``rank_by``. With ``complete``, a feature that lacks either raises ``ZoneLoadError``.
     ``rank`` is the 1-based lookup order. The window runs over one document, whose size is
     bounded by the document itself.
     """
-    feats = zone_features(docs, doc_name, strict)
     props = F.col("properties")
-    table = feats.select(
+    table = zone_features(docs, doc_name).select(
         "position", "id_json",
-        F.try_variant_get(props, "$.name", "string").alias("name"),
-        F.try_variant_get(props, "$.cartodb_id", "int").alias("cartodb_id"),
+        F.try_variant_get(props, f"$['{label}']", "string").alias("name"),
+        F.try_variant_get(props, f"$['{rank_by}']", "int").alias("cartodb_id"),
         "geometry_type",
         G.area(F.col("geometry")).alias("area"),
         "geometry",
     )
+    if complete:
+        for column, name in (("name", label), ("cartodb_id", rank_by)):
+            _refuse(table.where(F.col(column).isNull()), f"{doc_name}: no property '{name}' in")
     order = Window.partitionBy(F.lit(doc_name)).orderBy(
         F.col("cartodb_id").asc_nulls_last(), F.col("area").desc_nulls_last(),
         F.col("position").asc())
@@ -99,20 +106,27 @@ def zone_edges(zones: DataFrame, id_col: str = "rank", name_col: str = "name") -
     return edges.where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
-def _band(y: Column, bands_per_degree: int) -> Column:
-    finite = ~F.isnan(y) & (F.abs(y) < F.lit(_MAX_ABS_COORD))
-    return F.when(finite, F.floor(y * F.lit(float(bands_per_degree))).cast("bigint"))
+class Bands:
+    """Equal horizontal bands over the vertical extent of some edges."""
+
+    def __init__(self, edges: DataFrame, count: int):
+        low, high = edges.agg(F.min(F.least("y1", "y2")), F.max(F.greatest("y1", "y2"))).first()
+        self.low, self.high = low, high
+        self.per_unit = count / (high - low) if low is not None and high > low else 0.0
+
+    def of(self, y: Column) -> Column:
+        """The band that holds ``y``; null above and below all edges, where no zone can be."""
+        if self.low is None:
+            return F.lit(None).cast("bigint")
+        return F.when(y.between(self.low, self.high),
+                      F.floor((y - F.lit(self.low)) * F.lit(self.per_unit)).cast("bigint"))
 
 
-def build_zone_index(zones: DataFrame, id_col: str = "rank", name_col: str = "name",
-                     bands_per_degree: int = DEFAULT_BANDS_PER_DEGREE) -> DataFrame:
+def build_zone_index(edges: DataFrame, bands: Bands) -> DataFrame:
     """Band index: one row per band with the edges that span it, ordered by zone rank."""
-    edges = zone_edges(zones, id_col, name_col)
-    lo = _band(F.least("y1", "y2"), bands_per_degree)
-    hi = _band(F.greatest("y1", "y2"), bands_per_degree)
-    banded = edges.where(lo.isNotNull() & hi.isNotNull()) \
-        .select(F.explode(F.sequence(lo, hi)).alias("band"),
-                F.struct("zid", "name", "x1", "y1", "x2", "y2").alias("edge"))
+    banded = edges.select(
+        F.explode(F.sequence(bands.of(F.least("y1", "y2")), bands.of(F.greatest("y1", "y2"))))
+        .alias("band"), F.struct("zid", "name", "x1", "y1", "x2", "y2").alias("edge"))
     return banded.groupBy("band").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
@@ -126,7 +140,7 @@ def _orientation_sign(px, py, x1, y1, x2, y2) -> Column:
          {"px": px, "py": py, "x1": x1, "y1": y1, "x2": x2, "y2": y2}.items()}
     exact = (d["x2"] - d["x1"]) * (d["py"] - d["y1"]) - (d["y2"] - d["y1"]) * (d["px"] - d["x1"])
     return F.when(F.abs(approx) > scale * F.lit(1e-12), F.signum(approx)) \
-        .otherwise(F.signum(exact))
+        .otherwise(F.coalesce(F.signum(exact), F.signum(approx)))
 
 
 def locate(px: Column, py: Column, edges: Column) -> Column:
@@ -185,13 +199,14 @@ class ZoneIndex:
     """A band index plus the decision whether to broadcast it, made once from its size."""
 
     def __init__(self, zones: DataFrame, id_col: str = "rank", name_col: str = "name",
-                 bands_per_degree: int = DEFAULT_BANDS_PER_DEGREE,
+                 bands: int = DEFAULT_BANDS,
                  broadcast_edge_limit: int = DEFAULT_BROADCAST_EDGE_LIMIT):
-        self.bands_per_degree = bands_per_degree
+        edges = zone_edges(zones, id_col, name_col)
+        self.bands = Bands(edges, bands)
         # The index is small and bounded by the zone document; keeping it cached means the
         # size measurement and the broadcast read the document once. A lost cache block is
         # rebuilt from its lineage.
-        self.index = build_zone_index(zones, id_col, name_col, bands_per_degree).cache()
+        self.index = build_zone_index(edges, self.bands).cache()
         self.entries = index_edge_entries(self.index)
         self.broadcast = self.entries <= broadcast_edge_limit
 
@@ -205,7 +220,7 @@ class ZoneIndex:
         idx = self.index.select(F.col("band").alias(tag), F.col("edges").alias(f"{tag}_e"))
         if self.broadcast:
             idx = F.broadcast(idx)
-        joined = df.withColumn(tag, _band(F.col(y), self.bands_per_degree)) \
+        joined = df.withColumn(tag, self.bands.of(F.col(y))) \
             .join(idx, on=tag, how="left")
         name = locate(F.col(x), F.col(y), F.col(f"{tag}_e"))
         if unknown is not None:

@@ -25,7 +25,7 @@ def load_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The load is strict: a missing ``features`` array or a feature without a usable geometry
     fails it with a message naming the problem.
     """
-    zones = Z.zone_table(C.boundary_docs(spark, data_dir), C.BOROUGH_DOC, strict=True)
+    zones = C.zone_table(spark, data_dir)
     out = run_folder(spark, "load_zone_table")
     written = write_table(zones, f"{out}/zones")
     return written.select("position", "id_json", "name", "cartodb_id", "geometry_type", "area",
@@ -113,8 +113,7 @@ def speed_by_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "speed_by_zone_report")
     raw = C.raw_trips(spark, data_dir)
     write_table(TR.rejected_trips(raw), f"{out}/quarantine")
-    zones = write_table(Z.zone_table(C.boundary_docs(spark, data_dir), C.BOROUGH_DOC),
-                        f"{out}/zones")
+    zones = write_table(C.zone_table(spark, data_dir), f"{out}/zones")
     register_sql_functions(spark)
     capped = R.speed_capped_trips(TR.valid_trips(TR.parse_trips(raw)), Z.ZoneIndex(zones))
     report = R.speed_by_zone(capped)

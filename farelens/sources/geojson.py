@@ -137,14 +137,18 @@ def _documents(docs: DataFrame, body: str = "body") -> DataFrame:
     return docs.withColumn("_doc", F.try_parse_json(F.col(body)))
 
 
+def load_error(doc: Column) -> Column:
+    """Why a parsed document (a variant) is not a readable FeatureCollection, else null."""
+    return (F.when(doc.isNull(), F.lit("not valid JSON"))
+            .when(F.try_variant_get(doc, "$.features", "array<variant>").isNull(),
+                  F.lit("no features array")))
+
+
 def collection_load_errors(docs: DataFrame, name: str = "doc_name",
                            body: str = "body") -> DataFrame:
     """Documents that are not readable FeatureCollections, with the reason."""
     d = _documents(docs, body)
-    features = F.try_variant_get(F.col("_doc"), "$.features", "array<variant>")
-    reason = (F.when(F.col("_doc").isNull(), F.lit("not valid JSON"))
-              .when(features.isNull(), F.lit("no features array")))
-    return d.select(F.col(name).alias("doc_name"), reason.alias("reason")) \
+    return d.select(F.col(name).alias("doc_name"), load_error(F.col("_doc")).alias("reason")) \
         .where(F.col("reason").isNotNull())
 
 
