@@ -103,6 +103,24 @@ def zone_trip_matrix(zoned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.sum("passengers").cast("bigint").alias("passengers"))
 
 
+def heatmap(ends: DataFrame) -> DataFrame:
+    """Trip ends (trip_end, lon, lat) per cell of a thousandth of a degree, with a GeoJSON point.
+
+    Coordinates count as written, to six decimals, so that -73.978 lies in cell -73978.
+    """
+    def cell(c: str):
+        return F.floor(F.col(c).cast("decimal(12,6)") * 1000).cast("int")
+
+    counts = ends.groupBy("trip_end", cell("lon").alias("cell_x"), cell("lat").alias("cell_y")) \
+        .agg(F.count("*").alias("trips"))
+    centre = F.array((F.col("cell_x") + 0.5) / 1000, (F.col("cell_y") + 0.5) / 1000)
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"), centre.alias("coordinates")).alias("geometry"),
+        F.struct("trip_end", "trips").alias("properties"))
+    return counts.withColumn("feature", F.to_json(feature))
+
+
 def dropoffs_by_zone(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     z = index.assign(trips.select("dropoff_lon", "dropoff_lat"), "dropoff_lon", "dropoff_lat",
                      "zone")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.session import at_most, checkpoint_root
+from farelens.session import checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -45,7 +45,7 @@ def number_within_groups(df: DataFrame, key: str, order: list[Column | str], out
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))) \
         .select("_pid", key, "_first", "_before")
-    if at_most(offsets, broadcast_rows):
+    if chunks.count() <= broadcast_rows:
         offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, on=["_pid", key], how="inner")
     return joined.withColumn(out, (F.col("_before") + F.col("_mid") - F.col("_first") + 1)

@@ -8,6 +8,8 @@ whole-stage code generation covers the parsing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +65,12 @@ def _parsed_columns(raw: DataFrame) -> tuple[dict[str, Column], Column]:
     return values, errors
 
 
-def parse_trips(raw: DataFrame) -> DataFrame:
+def parse_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed trip rows plus ``errors``, the malformed raw column names in file order.
 
     One output row per input row. Missing values take defaults (0, 0.0, the epoch); malformed
-    values are null. The licence is passed through unchanged and never checked.
+    values are null. The licence is passed through unchanged and never checked. The raw columns in
+    ``keep`` follow as they are.
     """
     v, errors = _parsed_columns(raw)
     src = F.col("src_file") if "src_file" in raw.columns else F.lit(None).cast("string")
@@ -85,6 +88,7 @@ def parse_trips(raw: DataFrame) -> DataFrame:
         v["passenger_count"].alias("passengers"),
         src.alias("src_file"),
         errors.alias("errors"),
+        *keep,
     )
 
 

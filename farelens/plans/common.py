@@ -10,6 +10,7 @@ from farelens.sources.tables import read_table
 
 BOROUGH_DOC = "zones_borough.geojson"
 NEIGHBORHOOD_DOC = "zones_neighborhood.geojson"
+SERVICE_AREA_DOC = "service_areas.geojson"
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

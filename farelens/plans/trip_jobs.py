@@ -150,6 +150,15 @@ def driver_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.driver_load_summary(D.passenger_load_report(_days(spark, data_dir)))
 
 
+def parallel_trips_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences used for several trips at once, such as shared or placeholder licences.
+
+    Rows that repeat a trip, also in another file, count once.
+    """
+    trips = TR.identified_trips(TR.duration_filtered_trips(C.valid_trips(spark, data_dir)))
+    return D.parallel_trips(trips.drop("src_file").distinct())
+
+
 def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose pickup month differs from the month in their file name."""
     raw = C.raw_trips(spark, data_dir)

@@ -180,6 +180,46 @@ def pickups_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("cartodb_id", "name", F.col("pickups").cast("bigint").alias("pickups")))
 
 
+def trips_outside_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips whose pickup lies in the interior of no polygon of the service areas."""
+    areas = GJ.collection_members(C.boundary_docs(spark, data_dir), C.SERVICE_AREA_DOC)
+    index = Z.ZoneIndex(areas.withColumn("name", F.lit("area")), id_col="position")
+    return index.assign(C.valid_trips(spark, data_dir), "pickup_lon", "pickup_lat", "area") \
+        .where(F.col("area") == F.lit(Z.UNKNOWN_ZONE)).drop("area")
+
+
+def trip_balance_by_area(spark: SparkSession, data_dir: str, doc: str = C.NEIGHBORHOOD_DOC,
+                         label: str = "borough_id", rank_by: str = "cartodb_id") -> DataFrame:
+    """Pickups and drop-offs per area, where the property ``label`` names the area of a zone.
+
+    Zones are tried in the order of the property ``rank_by``. The load fails if a zone lacks either.
+    """
+    zones = Z.zone_table(C.boundary_docs(spark, data_dir), doc, label, rank_by, complete=True)
+    zoned = Z.assign_trip_zones(C.valid_trips(spark, data_dir), Z.ZoneIndex(zones))
+    trips = zoned.groupBy("pickup_zone", "dropoff_zone").agg(F.count("*").alias("trips"))
+    none = F.lit(0).cast("bigint")
+    ends = trips.select(F.stack(F.lit(2), "pickup_zone", "trips", none, "dropoff_zone", none, "trips")
+                        .alias("area", "pickups", "dropoffs"))
+    return ends.groupBy("area").agg(F.sum("pickups").alias("pickups"),
+                                    F.sum("dropoffs").alias("dropoffs"))
+
+
+def trip_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ends inside the boroughs per map cell of a thousandth of a degree.
+
+    ``feature`` is the cell's centre as a GeoJSON point; these are also written as text, one a line.
+    """
+    out = run_folder(spark, "trip_heatmap")
+    ends = C.valid_trips(spark, data_dir).select(F.inline(F.array(*[
+        F.struct(F.lit(end).alias("trip_end"), F.col(f"{end}_lon").alias("lon"),
+                 F.col(f"{end}_lat").alias("lat")) for end in ("pickup", "dropoff")])))
+    located = C.zone_index(spark, data_dir).assign(ends, "lon", "lat", "zone") \
+        .where(F.col("zone") != F.lit(Z.UNKNOWN_ZONE))
+    heat = write_table(R.heatmap(located), f"{out}/cells")
+    heat.select("feature").write.text(f"{out}/features")
+    return heat
+
+
 def export_zone_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borough and neighbourhood features written back out as FeatureCollection documents."""
     feats = GJ.parse_feature_documents(C.boundary_docs(spark, data_dir), ZONE_DOCS)

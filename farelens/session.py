@@ -40,17 +40,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/farelens/{job}/{uuid.uuid4().hex}"
-
-
-def at_most(df, n: int) -> bool:
-    """Whether ``df`` has at most ``n`` rows, reading no more than ``n + 1`` of them.
-
-    Used before broadcasting a side: the probe stops early on a large input instead of counting
-    all of it.
-    """
-    return df.limit(n + 1).count() <= n
-
-
-def bounded_count(df, n: int) -> int:
-    """``min(count, n + 1)``: the row count when it is at most ``n``, reading at most n + 1 rows."""
-    return df.limit(n + 1).count()

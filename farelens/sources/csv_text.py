@@ -4,8 +4,8 @@ Each file's first line is its header. Lines are parsed with Spark's CSV parser (
 doubled quotes unescaped), fields are matched to the header by name, and every value stays text.
 An empty field or empty quotes give null; a short line gives null for its missing trailing
 columns; extra fields are ignored; a trailing carriage return is dropped; blank lines are
-skipped. Files are joined to their header by name through a broadcast of the header table when
-its measured size allows.
+skipped. Lines are joined to the header of their file; the headers are broadcast when their measured
+size allows.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators.trips import RAW_TRIP_COLUMNS
-from farelens.session import at_most
 
-DEFAULT_BROADCAST_FILES = 200_000
+BROADCAST_HEADER_BYTES = 64 << 20
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
@@ -27,45 +26,59 @@ def _fields(text, width: int) -> F.Column:
     return F.array(*[F.nullif(parsed[f"f{i}"], F.lit("")) for i in range(width)])
 
 
-def read_trip_csv_lines(lines: DataFrame, columns: list[str] | None = None,
-                        broadcast_files: int = DEFAULT_BROADCAST_FILES) -> DataFrame:
+def _text(line: str) -> F.Column:
+    return F.regexp_replace(F.col(line), "\r$", "")
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines after the header that are not blank."""
+    return lines.where((F.col("line_no") > 1) & (F.trim(_text("line")) != F.lit("")))
+
+
+def _named_fields(data: DataFrame, headers: DataFrame, file: str,
+                  columns: list[str]) -> DataFrame:
+    """``data`` with its column ``text`` cut into ``columns`` by the header of its file."""
+    # a header of n commas has n + 1 fields at most; the widest one decides
+    commas, size = headers.agg(F.max(F.regexp_count("text", F.lit(","))),
+                               F.sum(F.length("text") + F.length(file))).first()
+    width = (commas or 0) + 1
+    names = headers.select(
+        file, F.transform(_fields(F.col("text"), width), lambda h: F.trim(h)).alias("names"))
+    if (size or 0) <= BROADCAST_HEADER_BYTES:
+        names = F.broadcast(names)
+    keep = [c for c in data.columns if c != "text"]
+    rows = data.join(names, on=file).select(
+        *keep, _fields(F.col("text"), width).alias("fields"), "names")
+    position = {name: F.array_position("names", F.lit(name)).cast("int") for name in columns}
+    return rows.select(*keep, *[
+        F.when(at > 0, F.element_at("fields", at)).alias(name) for name, at in position.items()])
+
+
+def read_trip_csv_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One all-text row per non-blank data line: src_file, line_no and the trip columns.
 
     ``lines`` has src_file, line_no (1-based, line 1 the header) and line.
     """
-    columns = columns or RAW_TRIP_COLUMNS
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    cleaned = lines.select("src_file", "line_no", text.alias("text"))
-    first_lines = cleaned.where(F.col("line_no") == 1)
-    # a header of n commas has n + 1 fields at most; the widest one decides
-    width = (first_lines.agg(F.max(F.regexp_count("text", F.lit(",")))).first()[0] or 0) + 1
-    headers = first_lines.select(
-        "src_file", F.transform(_fields(F.col("text"), width), lambda h: F.trim(h)).alias("names"))
-    if at_most(headers, broadcast_files):
-        headers = F.broadcast(headers)
-    data = cleaned.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != F.lit("")))
-    rows = data.join(headers, on="src_file").select(
-        "src_file", "line_no", _fields(F.col("text"), width).alias("fields"), "names")
-    picks = []
-    for name in columns:
-        pos = F.array_position(F.col("names"), F.lit(name))
-        picks.append(F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-                     .alias(name))
-    return rows.select("src_file", "line_no", *picks)
+    def texts(some: DataFrame) -> DataFrame:
+        return some.select("src_file", "line_no", _text("line").alias("text"))
+
+    headers = texts(lines.where(F.col("line_no") == 1)).drop("line_no")
+    return _named_fields(texts(data_lines(lines)), headers, "src_file",
+                         columns or RAW_TRIP_COLUMNS)
 
 
 def read_trip_csv_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Trip CSV files on storage, read by header name with every column as text.
 
-    Header names may carry spaces after the commas; they are trimmed. ``src_file`` is the name
-    of the file each row came from.
+    Each file may order its columns in its own way. Its header is the line that names trip
+    columns. ``src_file`` is the name of the file each row came from.
     """
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("ignoreLeadingWhiteSpace", False).option("quote", '"').option("escape", '"')
-          .csv(paths))
-    for c in df.columns:
-        if c != c.strip():
-            df = df.withColumnRenamed(c, c.strip())
-    src = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
-                       for c in RAW_TRIP_COLUMNS], src.alias("src_file"))
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("src_file"),
+        _text("value").alias("text")).where(F.trim("text") != F.lit(""))
+    words = F.split(F.regexp_replace("text", "[\" ]", ""), ",")
+    is_header = F.arrays_overlap(words, F.array(*map(F.lit, RAW_TRIP_COLUMNS)))
+    rows = _named_fields(lines.where(~is_header),
+                         lines.where(is_header).select("path", "text").dropDuplicates(["path"]),
+                         "path", RAW_TRIP_COLUMNS)
+    return rows.select(*RAW_TRIP_COLUMNS, "src_file")

@@ -244,6 +244,17 @@ def explode_geometry_collections(docs: DataFrame, srid: int = G.DEFAULT_SRID) ->
     )
 
 
+def collection_members(docs: DataFrame, doc_name: str) -> DataFrame:
+    """The members of one GeometryCollection; fails if it is absent or has no geometries."""
+    one = docs.where(F.col("doc_name") == doc_name)
+    members = F.try_variant_get(F.try_parse_json("body"), "$.geometries", "array<variant>")
+    found = one.select(members.isNotNull().alias("readable")).collect()
+    if not found or not found[0].readable:
+        problem = "no geometries array" if found else "no such document"
+        raise GeoJsonLoadError(f"{doc_name}: {problem}")
+    return explode_geometry_collections(one)
+
+
 # --- writing GeoJSON ------------------------------------------------------------------------------
 
 def feature_json(has_id: Column, fid: Column, properties: Column, geometry: Column) -> Column:
