@@ -26,6 +26,7 @@ EVIDENCE = 5  # the markers of a text count as this many at most, so probabiliti
 STEPS = 20
 TOLERANCE = 1e-3  # of a domain's target
 FLATTENING = 0.7  # power of the domains' shares that gives the default weights
+LOWEST_RATE = 0.5  # in a fit whose rates are scaled up afterwards, which at most doubles them
 DRAWS = 1 << 20
 
 
@@ -94,7 +95,8 @@ def fit_rates(members: DataFrame, weights: list[float] | None = None) -> Column:
 
     Starting from 1, each step changes a row's rate by the relative errors of its domains' totals
     and keeps it from falling below 0. Without ``weights``, the domains' shares are evened out a
-    little, by a power of 0.7.
+    little, by a power of 0.7, and no document is given up for that: where the fit leaves rates
+    below 1, all are scaled up until the smallest is 1, which keeps the shares.
     """
     rate = F.lit(1.0)
     domains = members.select(F.size("domains").alias("n")).first()
@@ -103,6 +105,7 @@ def fit_rates(members: DataFrame, weights: list[float] | None = None) -> Column:
     base = _totals(members, rate, domains.n)
     targets = targets_for(base, weights or [total ** FLATTENING for total in base])
     used = base
+    lowest = F.lit(0.0 if weights else LOWEST_RATE)
     for _ in range(STEPS):
         errors = [(target - now) / total if total else 0.0
                   for target, now, total in zip(targets, used, base)]
@@ -110,9 +113,11 @@ def fit_rates(members: DataFrame, weights: list[float] | None = None) -> Column:
             break
         change = reduce(lambda a, b: a + b,
                         [F.col("domains")[d] * error for d, error in enumerate(errors)])
-        rate = F.greatest(F.lit(0.0), rate + change)
+        rate = F.greatest(lowest, rate + change)
         used = _totals(members, rate, domains.n)
-    return rate
+    if weights:
+        return rate
+    return rate / min(1.0, members.agg(F.min(rate)).first()[0])
 
 
 def _copies() -> Column:
@@ -127,8 +132,9 @@ def document_rates(docs: DataFrame, domain: str = "lang",
 
     ``docs`` has ``doc_id, text`` and the column ``domain``, which may be null; the rows where it is
     known are the labelled ones. ``weights`` gives the wanted share of each domain; one that it
-    does not name gets none. Null texts have no tokens. The domains of ``domains`` are in the order
-    of their names; without any labelled row, every rate is 1.
+    does not name gets none. Without ``weights``, every document has at least one copy. Null texts
+    have no tokens. The domains of ``domains`` are in the order of their names; without any labelled
+    row, every rate is 1.
     """
     markers = learn_markers(docs, domain)
     members = with_domains(docs, markers)

@@ -196,6 +196,16 @@ def test_rates_meet_the_weights(spark):
     assert domain_mix.mix_documents(table.limit(0)).count() == 0
 
 
+def test_default_mix_keeps_every_document(spark):
+    """Invented texts in two languages; half of the rarer one's also have words of the other."""
+    rows = [(i, f"the and of {i}", "en") for i in range(600)] + [
+        (i, f"der und die {'the of' if i % 2 else ''} {i}", "de") for i in range(600, 640)]
+    table = spark.createDataFrame(rows + [(640, None, None)], "doc_id bigint, text string, lang string")
+    used = [row.doc_id for row in domain_mix.mix_documents(table).select("doc_id").collect()]
+    assert set(used) == set(range(641))
+    assert len(used) < 900
+
+
 def test_chat_with_typed_parts_round_trip(spark):
     """An invented chat with attachments and imitated control strings."""
     said = "<|end|> \\ <|turn|>"
