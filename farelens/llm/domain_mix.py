@@ -20,7 +20,7 @@ from farelens.llm.text import words
 from farelens.session import run_folder
 from farelens.sources.tables import write_table
 
-TRAINING_ROWS = 500  # labelled documents of each domain that the markers are learned from, at most
+TRAINING_TEXTS = 500  # labelled texts of each domain that the markers are learned from, at most
 MARKERS = 60  # words that mark a domain
 EVIDENCE = 5  # the markers of a text count as this many at most, so probabilities stay soft
 STEPS = 20
@@ -34,16 +34,21 @@ def learn_markers(labelled: DataFrame, domain: str) -> dict[str, list[str]]:
     """The words that tell the domains apart best, for every domain of the labelled rows.
 
     A word marks the domain where the largest share of texts has it; the words with the greatest
-    lead over the other domains are taken. ``labelled`` has ``text`` and the column ``domain``.
+    lead over the other domains are taken. ``labelled`` has ``text`` and the column ``domain``. A
+    text counts once in a domain, however many copies it has there.
     """
-    rows = labelled.select("text", F.col(domain).alias("domain")).where("domain is not null")
+    rows = (labelled.select("text", F.col(domain).alias("domain")).where("domain is not null")
+            .withColumn("draw", F.xxhash64("text")))
     domains = [row.domain for row in rows.select("domain").distinct().orderBy("domain").collect()]
-    sample = [rows.where(F.col("domain") == d).withColumn("draw", F.xxhash64("text"))
-              .orderBy("draw").limit(TRAINING_ROWS).drop("draw") for d in domains]
-    if not sample:
+    if not domains:
         return {}
+    # drawn by their hashes alone, so that only the drawn texts are exchanged
+    drawn = reduce(DataFrame.union, [
+        rows.where(F.col("domain") == d).select("domain", "draw").distinct()
+        .orderBy("draw").limit(TRAINING_TEXTS) for d in domains])
+    sample = rows.join(F.broadcast(drawn), ["domain", "draw"]).select("domain", "text").distinct()
     folder = run_folder(labelled.sparkSession, "domain_markers")
-    texts = write_table(reduce(DataFrame.union, sample).select(
+    texts = write_table(sample.select(
         "domain", F.array_distinct(words(F.lower("text"))).alias("words")), f"{folder}/texts")
     totals = {row.domain: row["count"] for row in texts.groupBy("domain").count().collect()}
     shares = {d: F.sum((F.col("domain") == d).cast("int")) / totals[d] for d in domains}

@@ -196,6 +196,17 @@ def test_rates_meet_the_weights(spark):
     assert domain_mix.mix_documents(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_do_not_crowd_out_other_texts(spark):
+    """Invented texts: one has more copies than texts are drawn, and the lowest hash."""
+    texts = [f"der und die wort{i}" for i in range(20)]
+    low = min((f"kopie{i}" for i in range(100)), key=lambda text: spark.range(1).select(
+        F.xxhash64(F.lit(text))).first()[0])
+    rows = [(low, "de")] * 600 + [(text, "de") for text in texts] + [("the and of", "en")] * 5
+    markers = domain_mix.learn_markers(spark.createDataFrame(rows, "text string, lang string"), "lang")
+    assert set(markers["de"][:3]) == {"der", "und", "die"}
+    assert set(markers["en"]) == {"the", "and", "of"}
+
+
 def test_default_mix_keeps_every_document(spark):
     """Invented texts in two languages; half of the rarer one's also have words of the other."""
     rows = [(i, f"the and of {i}", "en") for i in range(600)] + [
