@@ -6,7 +6,7 @@ import hashlib
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
@@ -14,7 +14,7 @@ from farelens.llm import (chat_format, domain_mix, near_duplicates, nearest_neig
                           quality_classifier, quality_rules, toxicity, wavelet_store)
 from farelens.llm.labelled import fold, labelled_sample
 from farelens.session import run_folder
-from farelens.sources.tables import read_table
+from farelens.sources.tables import read_table, write_table
 
 SHARDS = 40
 PREDICT_FROM = 0.3  # the score from which label 1 is predicted
@@ -26,17 +26,27 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _row_size() -> Column:
+    return (F.octet_length(F.coalesce("text", F.lit(""))) + ROW_BYTES).cast("bigint")
+
+
+def write_shards(docs: DataFrame) -> DataFrame:
+    """Write whole documents in 40 shards of nearly equal bytes, equal texts together.
+
+    Returns the stored documents with their ``shard`` and ``slot``; every shard is a folder.
+    """
+    keyed = docs.withColumn("key", BS.text_order_key(F.col("text"), F.col("doc_id")))
+    placed = BS.balanced_shards(keyed, F.col("key"), _row_size(), SHARDS).drop("key")
+    return write_table(placed, f"{run_folder(docs.sparkSession, 'document_shards')}/shards", ["shard"])
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of 40 shards of nearly equal bytes, equal texts together."""
-    docs = read_table(spark, data_dir, "documents")
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        BS.text_order_key(F.col("text"), F.col("doc_id")).alias("key"))
-    placed = BS.balanced_shards(rows, F.col("key"), F.col("size"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Write all documents in shards; returns the place, size and CRC of every text found there."""
+    stored = write_shards(read_table(spark, data_dir, "documents"))
+    return stored.select("doc_id", _row_size().alias("size"),
+                         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

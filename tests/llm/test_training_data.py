@@ -45,6 +45,14 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, small_dir):
     assert (shards["size"] - rows["size"].sum() / 40).abs().max() <= rows["size"].max()
 
 
+def test_shards_hold_whole_documents(docs):
+    stored = jobs.write_shards(docs)
+    held = stored.select(*docs.columns)
+    assert held.exceptAll(docs).count() == docs.exceptAll(held).count() == 0
+    places = {row.doc_id: row.shard for row in stored.collect()}
+    assert places[7] == places[8]
+
+
 def test_shards_split_one_huge_group(spark):
     rows = spark.range(4000).select("id", F.lit("same").alias("text"), F.lit(20).alias("size"))
     placed = balanced_shards.balanced_shards(
