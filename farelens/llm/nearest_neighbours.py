@@ -102,18 +102,23 @@ def _first_pairs(vectors: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for start in range(0, len(batch), BLOCK):
-                block = batch.slice(start, BLOCK)
-                if len(block) > 1:
-                    found.append(_best(block.column("id").to_numpy(),
-                                       _matrix(block.column("unit").to_pylist()), NEIGHBOURS))
+            orders = batch.column("order").to_numpy()
+            # a block stays inside one order, where every id occurs once
+            borders = [0, *(np.flatnonzero(np.diff(orders)) + 1), len(batch)]
+            for first, end in zip(borders, borders[1:]):
+                for start in range(first, end, BLOCK):
+                    block = batch.slice(start, min(BLOCK, end - start))
+                    if len(block) > 1:
+                        found.append(_best(block.column("id").to_numpy(),
+                                           _matrix(block.column("unit").to_pylist()), NEIGHBOURS))
             yield _as_batch(found)
 
-    order = ["order", "code", "id"]
+    # vectors with the same code meet others of them in every order
+    order = ["order", "code", F.xxhash64("id", "order")]
     return (vectors.select("id", "unit")
             .mapInArrow(with_codes, "order int, code bigint, id bigint, unit binary")
             .repartitionByRange(*order).sortWithinPartitions(*order)
-            .select("id", "unit").mapInArrow(compare, _PAIRS))
+            .select("order", "id", "unit").mapInArrow(compare, _PAIRS))
 
 
 def _meetings(graph: DataFrame, vectors: DataFrame, turn: int) -> DataFrame:

@@ -204,6 +204,16 @@ def test_rates_meet_the_weights(spark):
     assert domain_mix.mix_documents(table.limit(0)).count() == 0
 
 
+def test_small_table_finds_all_others_and_never_the_query(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(size=16).tolist()) for i in range(30)]
+    found = nearest_neighbours.nearest_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(1),
+        "vec_id", "embedding", "id < 3", 29).toPandas()
+    for query in range(3):
+        assert set(found[found["query_id"] == query]["vec_id"]) == set(range(30)) - {query}
+
+
 def test_copies_of_a_text_do_not_crowd_out_other_texts(spark):
     """Invented texts: one has more copies than texts are drawn, and the lowest hash."""
     texts = [f"der und die wort{i}" for i in range(20)]
