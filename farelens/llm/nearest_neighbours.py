@@ -35,6 +35,7 @@ EXPANDED = 128  # of which it goes on from so many at a time
 SEARCH_ROUNDS = 12
 
 HALF = np.dtype("<f2")
+GRADES = 1e5  # steps of a score up to 1; half precision tells no finer differences apart
 _PAIRS = "id bigint, other bigint, score float"
 
 
@@ -63,12 +64,16 @@ def _matrix(units: list[bytes]) -> np.ndarray:
 
 
 def _best(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """For each vector, the ids and scores of the nearest others."""
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
+    """For each vector, the ids and scores of the nearest others; ties go to the smaller id."""
+    by_id = np.argsort(ids)
+    ids, vectors = ids[by_id], vectors[by_id]
+    grades = np.rint(vectors @ vectors.T * GRADES)
+    np.fill_diagonal(grades, -2 * GRADES)
     count = min(count, len(ids) - 1)
-    near = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-    return np.repeat(ids, count), ids[near].ravel(), np.take_along_axis(scores, near, 1).ravel()
+    places = np.arange(len(ids)) - grades.astype("i8") * len(ids)
+    near = np.argpartition(places, count - 1, axis=1)[:, :count]
+    scores = np.take_along_axis(grades, near, 1) / GRADES
+    return np.repeat(ids, count), ids[near].ravel(), scores.ravel()
 
 
 def _as_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -79,10 +84,11 @@ def _as_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best pairs of every ``id``."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("score", "other")), asc=False), 1, count)
+    """The ``count`` best pairs of every ``id``; ties go to the smaller ``other``."""
+    pair = F.struct((-F.col("score")).alias("below"), "other")
+    best = F.slice(F.sort_array(F.collect_set(pair)), 1, count)
     return pairs.groupBy("id").agg(best.alias("best")).select("id", F.inline("best")).select(
-        "id", "other", "score")
+        "id", "other", (-F.col("below")).alias("score"))
 
 
 def _first_pairs(vectors: DataFrame) -> DataFrame:
@@ -163,7 +169,8 @@ def greedy_search(graph: DataFrame, vectors: DataFrame, starts: DataFrame,
     def nearness(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype="float32")
-        return pd.Series((_matrix(a.tolist()) * _matrix(b.tolist())).sum(axis=1))
+        scores = (_matrix(a.tolist()) * _matrix(b.tolist())).sum(axis=1)
+        return pd.Series(np.rint(scores * GRADES) / GRADES)
 
     found = write_table(starts.select("query", "other", "score", F.lit(False).alias("used")),
                         f"{folder}/search_0")

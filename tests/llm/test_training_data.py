@@ -214,6 +214,18 @@ def test_small_table_finds_all_others_and_never_the_query(spark):
         assert set(found[found["query_id"] == query]["vec_id"]) == set(range(30)) - {query}
 
 
+def test_equal_vectors_give_the_smallest_ids(spark):
+    draw = np.random.default_rng(6)
+    same = draw.normal(size=16).tolist()
+    rows = [(i, same if i < 1500 else draw.normal(size=16).tolist()) for i in range(1700)]
+    found = nearest_neighbours.nearest_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"),
+        "vec_id", "embedding", "id in (2, 700, 1499)", 5).toPandas()
+    ids = {query: group.sort_values("rank")["vec_id"].tolist()
+           for query, group in found.groupby("query_id")}
+    assert ids == {2: [0, 1, 3, 4, 5], 700: [0, 1, 2, 3, 4], 1499: [0, 1, 2, 3, 4]}
+
+
 def test_copies_of_a_text_do_not_crowd_out_other_texts(spark):
     """Invented texts: one has more copies than texts are drawn, and the lowest hash."""
     texts = [f"der und die wort{i}" for i in range(20)]
