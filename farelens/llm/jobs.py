@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import balanced_shards as BS
-from farelens.llm import (chat_format, domain_mix, near_duplicates, nearest_neighbours, packing,
-                          quality_classifier, quality_rules, toxicity, wavelet_store)
+from farelens.llm import (chat_format, domain_mix, near_duplicates, near_vectors, nearest_neighbours,
+                          packing, quality_classifier, quality_rules, token_alignment, toxicity,
+                          wavelet_store)
 from farelens.llm.labelled import fold, labelled_sample
 from farelens.session import run_folder
 from farelens.sources.tables import read_table, write_table
@@ -139,3 +140,16 @@ def fit_document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return domain_mix.document_rates(docs).select("row.doc_id", "tokens", "domains", "rate",
                                                   "copies")
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of nearly equal vectors with the same label that every vector belongs to."""
+    return near_vectors.near_vector_groups(read_table(spark, data_dir, "embeddings"), "vec_id",
+                                           "embedding", "label")
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.align_documents(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"))

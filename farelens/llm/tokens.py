@@ -15,19 +15,33 @@ ID = np.dtype("<u4")
 CACHED_WORDS = 300_000  # words that a process remembers between batches
 
 # White space before a space: there a tokenizer may join white space across the space.
-_SPACES = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-_JOINED_SPACE = f"[{_SPACES}] "
+WHITE_SPACE = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_JOINED_SPACE = f"[{WHITE_SPACE}] "
 
 # Byte-level models write each byte as a letter: visible Latin-1 characters as they are, the other
 # bytes, in order, as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
-_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def split_words(texts: pa.LargeStringArray, space: str = " ",
+                joined: str = _JOINED_SPACE) -> pa.LargeListArray:
+    """Every text cut before each space, which becomes ``space``.
+
+    Texts with a match of ``joined`` stay whole: by default, those in which a space follows other
+    white space.
+    """
+    cut = next(c for c in map(chr, range(0xE000, 0xF8FF))
+               if not pc.any(pc.match_substring(texts, c)).as_py())
+    whole = pc.match_substring_regex(texts, joined)
+    marked = pc.if_else(whole, texts, pc.replace_substring(texts, " ", f"{cut}{space}"))
+    return pc.split_pattern(marked, cut)
+
+
 class TextEncoder:
     """Ids of texts by a tokenizer file whose tokens never hold a space after another character.
 
@@ -54,7 +68,7 @@ class TextEncoder:
     def _by_model(self, space: str, letters: str) -> bytes:
         """The ids of a word of letters only, which is never cut before its byte pairs merge."""
         if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
         return _as_bytes([token.id for token in self.tokenizer.model.tokenize(space + letters)])
 
     def _word(self, word: str) -> bytes:
@@ -85,11 +99,7 @@ class TextEncoder:
         """
         known = self.known
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        cut = next(c for c in map(chr, range(0xE000, 0xF8FF))
-                   if not pc.any(pc.match_substring(texts, c)).as_py())
-        whole = pc.match_substring_regex(texts, _JOINED_SPACE)
-        marked = pc.if_else(whole, texts, pc.replace_substring(texts, " ", f"{cut} "))
-        split = pc.split_pattern(marked, cut)
+        split = split_words(texts)
         words = split.flatten().dictionary_encode()
         parts = [known.get(word) or self._word(word)
                  for word in words.dictionary.to_numpy(zero_copy_only=False)]
