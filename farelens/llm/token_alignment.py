@@ -22,7 +22,6 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -38,7 +37,10 @@ from farelens.sources.tables import write_table
 # how byte-level tokenizers cut a text before they merge bytes
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RUN = 1000  # words that are encoded as one text
+TEXTS = 250  # texts that are aligned at once
 _ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups_sha256 string, links array<bigint>"
+_RATED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+          "count_sum bigint, groups_sha256 string")
 
 
 class Rows(NamedTuple):
@@ -232,7 +234,7 @@ def aligned_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(path_a, path_b)
-        for batch in small_batches(batches, 1000):
+        for batch in small_batches(batches, TEXTS):
             yield aligner.align_batch(batch.column("doc_id"), batch.column("text"))
 
     return docs.select("doc_id", "text").mapInArrow(align, _ALIGNED)
@@ -259,18 +261,19 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     np.maximum.at(highest, b, n)
     table = spark.sparkContext.broadcast((pairs, n, n == highest[b]))
 
-    @F.pandas_udf("n_best bigint, count_sum bigint")
-    def rate(links: pd.Series) -> pd.DataFrame:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = table.value
-        places = [np.searchsorted(pairs, linked) for linked in links]
-        return pd.DataFrame({"n_best": [int(best[p].sum()) for p in places],
-                             "count_sum": [int(n[p].sum()) for p in places]})
-
-    n_links = F.size("links").cast("bigint")  # each group ends in one link
-    return aligned.select(
-        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
-        rate("links").alias("rated"), "groups_sha256").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "rated.*", "groups_sha256")
+        for batch in small_batches(batches, TEXTS):
+            links = batch.column("links")
+            places = np.searchsorted(pairs, links.flatten().to_numpy())
+            borders = links.offsets.to_numpy() - links.offsets[0].as_py()
+            sums = [np.diff(np.append(0, np.cumsum(values[places]))[borders]) for values in (best, n)]
+            n_links = pa.array(np.diff(borders).astype(np.int64))  # each group ends in one link
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], n_links, n_links, *map(pa.array, sums), batch.column("groups_sha256")],
+                [column.split()[0] for column in _RATED.split(", ")])
+
+    return aligned.select("doc_id", "n_a", "n_b", "links", "groups_sha256").mapInArrow(rate, _RATED)
 
 
 def _ids(path: str) -> int:
