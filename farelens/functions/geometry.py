@@ -137,10 +137,10 @@ def extent(geom: Column) -> dict[str, Column]:
             "max_x": F.array_max(xs), "max_y": F.array_max(ys)}
 
 
-def ring_area(ring: Column) -> Column:
-    """Unsigned shoelace area of one ring; an unclosed ring is closed implicitly.
+def signed_ring_area(ring: Column) -> Column:
+    """Shoelace area of one ring, positive if it runs counter-clockwise.
 
-    Coordinates are taken relative to the first vertex to keep precision far from the origin.
+    An unclosed ring is closed implicitly. Coordinates are taken relative to the first vertex to keep precision far from the origin.
     """
     n = F.size(ring)
     x0 = F.get(ring, 0)["x"]
@@ -152,7 +152,7 @@ def ring_area(ring: Column) -> Column:
         return acc + ((a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0))
 
     twice = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0.0), term)
-    return F.when(n >= 3, F.abs(twice) / 2.0).otherwise(F.lit(0.0))
+    return F.when(n >= 3, twice / 2.0).otherwise(F.lit(0.0))
 
 
 def area(geom: Column) -> Column:
@@ -162,8 +162,8 @@ def area(geom: Column) -> Column:
     """
     def part_area(part):
         holes = F.aggregate(F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0))),
-                            F.lit(0.0), lambda acc, r: acc + ring_area(r))
-        return F.when(F.size(part) > 0, ring_area(F.get(part, 0)) - holes).otherwise(0.0)
+                            F.lit(0.0), lambda acc, r: acc + F.abs(signed_ring_area(r)))
+        return F.when(F.size(part) > 0, F.abs(signed_ring_area(F.get(part, 0))) - holes).otherwise(0.0)
 
     total = F.aggregate(geom["parts"], F.lit(0.0), lambda acc, p: acc + part_area(p))
     return F.when(geom["type"].isin(*AREA_TYPES), total).otherwise(F.lit(0.0))

@@ -130,7 +130,7 @@ def build_zone_index(edges: DataFrame, bands: Bands) -> DataFrame:
     return banded.groupBy("band").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
-def _orientation_sign(px, py, x1, y1, x2, y2) -> Column:
+def orientation_sign(px, py, x1, y1, x2, y2) -> Column:
     """Sign of the cross product (p2 - p1) x (p - p1), exact for decimal inputs."""
     dx, dy, qx, qy = x2 - x1, y2 - y1, px - x1, py - y1
     approx = dx * qy - dy * qx
@@ -156,7 +156,7 @@ def locate(px: Column, py: Column, edges: Column) -> Column:
     signed = F.transform(near, lambda e: F.struct(
         e["zid"].alias("zid"), e["name"].alias("name"), e["x1"].alias("x1"),
         e["x2"].alias("x2"), e["y1"].alias("y1"), e["y2"].alias("y2"),
-        _orientation_sign(px, py, e["x1"], e["y1"], e["x2"], e["y2"]).alias("s")))
+        orientation_sign(px, py, e["x1"], e["y1"], e["x2"], e["y2"]).alias("s")))
 
     def crosses(t):
         # the ray towards +x crosses the edge: it spans py half-open and p is on its inner side

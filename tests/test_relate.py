@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelens.operators.relate import Shape, distance, relate
+from plain_relations import Shape, distance, relate
 
 
 def box(x0, y0, x1, y1, hole=None):
