@@ -5,8 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import farelens
+
+# Ship this package's functions with each task, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(farelens)
+
 # Settings the jobs are designed around. Adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time and splits skewed join partitions.
 RECOMMENDED_CONF = {

@@ -1,7 +1,6 @@
-"""Exact spatial predicates for one pair of geometries, used on candidate pairs.
+"""Exact spatial relations of one pair of geometries in plain Python, to test the spatial joins with.
 
-Spark finds candidate pairs (``spatial.candidate_pairs``); this module decides the relation of
-each pair. The method is split and classify: every segment of one shape is cut where it meets the
+The method is split and classify: every segment of one shape is cut where it meets the
 other shape's boundary, and each resulting piece (through its midpoint), each vertex and each
 point is located in the other shape's interior, boundary or exterior. Pieces that run along the
 other shape's boundary are compared by which side each shape's interior lies on. From these
@@ -278,7 +277,7 @@ def relate(a: Shape, b: Shape) -> dict[str, bool]:
     if a.dim < 2 and b.dim == 2:
         fa = facts(a, b)
         locs = fa.locations
-        inter = bool(locs - {EXTERIOR})
+        inter = bool(locs - {EXTERIOR}) or bool(locate(b.vertices, a).any())
         b_contains_a = EXTERIOR not in locs and INTERIOR in fa.interior
         crosses = a.dim == 1 and INTERIOR in fa.interior and EXTERIOR in fa.interior
         return {"a_contains_b": False, "b_contains_a": b_contains_a, "overlaps": False,
@@ -324,7 +323,7 @@ def distance(a: Shape, b: Shape) -> float:
 
 
 def shape_from_geojson(text: str) -> Shape:
-    """Shape from GeoJSON geometry text (as written by ``geometry.to_geojson``)."""
+    """Shape from GeoJSON geometry text (``type`` and ``coordinates``)."""
     g = json.loads(text)
     t, c = g["type"], g["coordinates"]
     parts = {
@@ -336,27 +335,3 @@ def shape_from_geojson(text: str) -> Shape:
         "MultiPolygon": lambda: c,
     }[t]()
     return Shape(t, parts)
-
-
-def relate_texts(a_texts, b_texts) -> list[dict[str, bool]]:
-    """``relate`` over two sequences of GeoJSON texts; repeated texts are parsed once."""
-    cache: dict[str, Shape] = {}
-
-    def shape(t: str) -> Shape:
-        if t not in cache:
-            cache[t] = shape_from_geojson(t)
-        return cache[t]
-
-    return [relate(shape(a), shape(b)) for a, b in zip(a_texts, b_texts)]
-
-
-def distance_texts(a_texts, b_texts) -> list[float]:
-    """``distance`` over two sequences of GeoJSON texts."""
-    cache: dict[str, Shape] = {}
-
-    def shape(t: str) -> Shape:
-        if t not in cache:
-            cache[t] = shape_from_geojson(t)
-        return cache[t]
-
-    return [distance(shape(a), shape(b)) for a, b in zip(a_texts, b_texts)]
