@@ -7,7 +7,8 @@ from, the assistant's texts, are recorded as well. ``parse`` turns a formatted c
 into its turns.
 
 A turn is written ``<|turn|>role<|text|>content<|end|>``. Inside texts, ``\\`` becomes ``\\\\`` and
-``<|`` becomes ``<\\|``, so no text can open, close or imitate a turn or a placeholder.
+``|`` becomes ``\\|``, so no text, and no two texts in a row, can open, close or imitate a turn or a
+placeholder.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ FORMATTED_TYPE = ("formatted string, attachments array<struct<kind: string, ref:
 
 
 def escape(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("<|", "<\\|")
+    return text.replace("\\", "\\\\").replace("|", "\\|")
 
 
 def unescape(text: str) -> str:

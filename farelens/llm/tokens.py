@@ -75,7 +75,9 @@ class TextEncoder:
         """The ids of a word, often with the space before it; remembers them."""
         letters = word.removeprefix(" ")
         space = "" if len(letters) == len(word) else self.space
-        if letters[-1:] in self.marks and letters[-2:-1].isalpha():
+        last = letters[-2:-1]
+        # a mark stands alone after a letter, unless lower case or normal form end in an accent
+        if letters[-1:] in self.marks and last.lower().isalpha() and is_normalized("NFC", last):
             found = self._known_word(word[:-1]) + self.marks[word[-1]]
         elif (space is not None and letters.isalpha()
               and (self.keeps_case or letters.islower() and is_normalized("NFC", letters))):
