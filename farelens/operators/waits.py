@@ -2,8 +2,7 @@
 
 A timeline is a driver's whole cleaned history in pickup order, with no gap limit. Numbering
 uses ``sequence.number_within_groups`` so a licence with a large share of all trips is spread
-over many tasks; consecutive trips are then paired by an equi-join on (licence, seq), whose keys
-are unique and so spread evenly.
+over many tasks; that also brings each trip the pickup time of the licence's next one.
 """
 
 from __future__ import annotations
@@ -27,10 +26,10 @@ def cleaned_identified_trips(valid: DataFrame) -> DataFrame:
 def driver_timelines(cleaned: DataFrame) -> DataFrame:
     """Every cleaned trip with ``seq``, its 1-based place in the licence's pickup order.
 
-    Order: pickup time, then drop-off time, then the remaining trip columns.
+    ``next_pickup_ts`` is the pickup time of the licence's next trip, null for the last. Order: pickup time, then drop-off time, then the remaining trip columns.
     """
     return number_within_groups(cleaned, "license", ["pickup_ts", "dropoff_ts", *_TIE_BREAK],
-                                out="seq")
+                                out="seq", following="pickup_ts")
 
 
 def driver_waits(timelines: DataFrame, index: ZoneIndex,
@@ -39,12 +38,10 @@ def driver_waits(timelines: DataFrame, index: ZoneIndex,
 
     With ``with_dropoff_hour`` the wall-clock hour of the drop-off is kept as ``dropoff_hour``.
     """
-    cur = index.assign(
-        timelines.select("license", "seq", "dropoff_ts", "dropoff_lon", "dropoff_lat"),
+    pairs = index.assign(
+        timelines.where("next_pickup_ts is not null")
+        .select("license", "seq", "dropoff_ts", "next_pickup_ts", "dropoff_lon", "dropoff_lat"),
         "dropoff_lon", "dropoff_lat", "zone")
-    nxt = timelines.select("license", (F.col("seq") - 1).alias("seq"),
-                           F.col("pickup_ts").alias("next_pickup_ts"))
-    pairs = cur.join(nxt, on=["license", "seq"], how="inner")
     extra = [F.hour("dropoff_ts").cast("bigint").alias("dropoff_hour")] \
         if with_dropoff_hour else []
     return pairs.select(

@@ -19,10 +19,14 @@ def test_numbering_matches_a_window_with_a_hot_key(spark):
              rng.randint(0, 3)) for _ in range(3000)]
     rows += rows[:50]
     df = spark.createDataFrame(rows, "key string, t int, u int")
-    got = number_within_groups(df, "key", ["t", "u"], partitions=7)
+    got = number_within_groups(df, "key", ["t", "u"], partitions=7, following="t")
     w = Window.partitionBy("key").orderBy("t", "u")
-    want = df.withColumn("seq", F.row_number().over(w).cast("bigint"))
-    assert sorted(got.collect()) == sorted(want.collect())
+    want = df.withColumn("seq", F.row_number().over(w).cast("bigint")).withColumn("next_t", F.lead("t").over(w))
+    rows = [sorted(d.select("key", "t", "u", "seq", F.coalesce("next_t", F.lit(-1))).collect())
+            for d in (got, want)]
+    assert rows[0] == rows[1]
+    plain = number_within_groups(df, "key", ["t", "u"], partitions=7)
+    assert plain.columns == ["key", "t", "u", "seq"] and plain.count() == len(rows[0])
 
 
 def test_exact_median(spark):
