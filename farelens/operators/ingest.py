@@ -26,7 +26,7 @@ MERGE_KEY = ["medallion", "hack_license", "pickup_datetime"]
 _MERGE_VALUES = [c for c in TR.RAW_TRIP_COLUMNS if c not in MERGE_KEY]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -63,7 +63,7 @@ class IncrementalTripLoader:
         self.log = f"{root}/_loaded_files"
 
     def loaded_files(self) -> DataFrame:
-        done = _read_or_none(self.spark, self.log)
+        done = read_or_none(self.spark, self.log)
         if done is None:
             return self.spark.createDataFrame([], "src_file string")
         return done.select("src_file")
@@ -110,14 +110,14 @@ class TripVersionTable:
 
     def current(self) -> DataFrame | None:
         """The latest committed version, located through the commit log."""
-        log = _read_or_none(self.spark, self.log)
+        log = read_or_none(self.spark, self.log)
         if log is None:
             return None
         latest = log.agg(F.max_by("version_path", "version").alias("p")).collect()[0].p
         return self.spark.read.parquet(latest)
 
     def merged_files(self) -> set[str]:
-        log = _read_or_none(self.spark, self.log)
+        log = read_or_none(self.spark, self.log)
         return set() if log is None else {r.src_file for r in log.select("src_file").collect()}
 
     def merge(self, raw: DataFrame, files: list[str]) -> DataFrame:
@@ -138,7 +138,7 @@ class TripVersionTable:
         path = f"{self.versions}/{uuid.uuid4().hex}"
         merged.write.parquet(path)
         # the commit: log entries naming the new version, numbered after the latest one
-        log = _read_or_none(self.spark, self.log)
+        log = read_or_none(self.spark, self.log)
         version = 1 if log is None else int(log.agg(F.max("version")).collect()[0][0]) + 1
         self.spark.createDataFrame(
             [(f, path, version) for f in files],

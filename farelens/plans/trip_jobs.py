@@ -147,7 +147,9 @@ def driver_passenger_load_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def driver_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum, mean, exact median and minimum of passengers per active day across drivers."""
-    return D.driver_load_summary(D.passenger_load_report(_days(spark, data_dir)))
+    # stored per licence, so that the summary's passes don't parse the trips again
+    loads = write_table(D.passenger_loads(_days(spark, data_dir)), f"{run_folder(spark, 'driver_loads')}/loads")
+    return D.driver_load_summary(loads)
 
 
 def parallel_trips_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
