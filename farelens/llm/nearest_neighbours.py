@@ -3,15 +3,18 @@
 The graph starts from blocks of vectors that fall on the same sides of random planes. Each round
 of NN-descent brings a sample of every vector's neighbours and of those that have it as a neighbour
 together, compares them with each other, and offers each its best finds; a vector keeps its nearest.
-A search starts at given vectors and keeps going on from the nearest ones found so far.
+A search starts at a vector's own neighbours and keeps going on from the nearest ones found so far.
 
-Rounds are joins and aggregations on vector ids, stored one after the other. They use unit vectors
-in half precision; the scores of a search are computed in double precision on the given vectors.
+Rounds are joins and aggregations on vector ids, stored one after the other. For the search, every
+vector is stored with its neighbours' vectors, and all that a query has found is one row, so that a
+step is one join and one grouping. Rounds use unit vectors in half precision; the nearest finds are
+compared again in double precision on the given vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,12 +33,13 @@ BLOCK = 256  # vectors of an order that are compared with each other
 SAMPLE = 10  # neighbours in each direction that a round brings together
 OFFERS = 5  # finds that a round offers to each of them
 
-BEAM = 512  # vectors that a search keeps
-EXPANDED = 128  # of which it goes on from so many at a time
+BEAM = 512  # vectors that a search keeps, and goes on from
 SEARCH_ROUNDS = 12
 
 HALF = np.dtype("<f2")
 GRADES = 1e5  # steps of a score up to 1; half precision tells no finer differences apart
+# Two cosines in half precision are in their true order if they differ by more than this.
+ROUNDING = 0.0025
 _PAIRS = "id bigint, other bigint, score float"
 
 
@@ -59,8 +63,12 @@ def usable_vectors(df: DataFrame, vector_id: str, vector: str) -> DataFrame:
             .where("unit is not null").dropDuplicates(["id"]))
 
 
-def _matrix(units: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(units), HALF).reshape(len(units), -1).astype(np.float32)
+def _matrix(units: pa.Array) -> np.ndarray:
+    """The vectors of a column of ``unit``, one a row."""
+    units = units.cast(pa.binary())
+    ends = np.frombuffer(units.buffers()[1], "<i4")[units.offset:][:len(units) + 1] // HALF.itemsize
+    values = np.frombuffer(units.buffers()[2], HALF)[ends[0]:ends[-1]]
+    return values.reshape(len(units), -1).astype(np.float32)
 
 
 def _best(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
@@ -84,11 +92,14 @@ def _as_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best pairs of every ``id``; ties go to the smaller ``other``."""
-    pair = F.struct((-F.col("score")).alias("below"), "other")
-    best = F.slice(F.sort_array(F.collect_set(pair)), 1, count)
-    return pairs.groupBy("id").agg(best.alias("best")).select("id", F.inline("best")).select(
-        "id", "other", (-F.col("below")).alias("score"))
+    """The ``count`` best pairs of every ``id``; ties go to the smaller ``other``.
+
+    Ranks let every task leave out its worse pairs before they are brought together, so a vector
+    that is offered to very many others costs little more than one that is not.
+    """
+    best = Window.partitionBy("id").orderBy(F.desc("score"), "other")
+    return (pairs.withColumn("place", F.dense_rank().over(best)).where(F.col("place") <= count)
+            .drop("place").dropDuplicates(["id", "other"]))
 
 
 def _first_pairs(vectors: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def _first_pairs(vectors: DataFrame) -> DataFrame:
     def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                units = _matrix(batch.column("unit").to_pylist())
+                units = _matrix(batch.column("unit"))
                 planes = np.random.default_rng(7).normal(size=(ORDERS, units.shape[1], PLANES))
                 for order in range(ORDERS):
                     sides = units @ planes[order] > 0
@@ -116,7 +127,7 @@ def _first_pairs(vectors: DataFrame) -> DataFrame:
                     block = batch.slice(start, min(BLOCK, end - start))
                     if len(block) > 1:
                         found.append(_best(block.column("id").to_numpy(),
-                                           _matrix(block.column("unit").to_pylist()), NEIGHBOURS))
+                                           _matrix(block.column("unit")), NEIGHBOURS))
             yield _as_batch(found)
 
     # vectors with the same code meet others of them in every order
@@ -129,24 +140,28 @@ def _first_pairs(vectors: DataFrame) -> DataFrame:
 
 def _meetings(graph: DataFrame, vectors: DataFrame, turn: int) -> DataFrame:
     """Pairs found by comparing a sample of the neighbours around every vector."""
-    directions = [graph.select(F.col(a).alias("centre"), F.col(b).alias("id"))
-                  for a, b in (("id", "other"), ("other", "id"))]
-    drawn = Window.partitionBy("centre").orderBy("draw", "id")
-    sampled = [d.withColumn("draw", F.xxhash64("centre", "id", F.lit(turn)))
-               .withColumn("place", F.row_number().over(drawn))
-               .where(F.col("place") <= SAMPLE).select("centre", "id") for d in directions]
-    around = (sampled[0].union(sampled[1]).distinct().join(vectors.select("id", "unit"), "id")
-              .groupBy("centre").agg(F.collect_list("id").alias("ids"),
-                                     F.collect_list("unit").alias("units")))
+    links = reduce(DataFrame.union, [
+        graph.select(F.col(a).alias("centre"), F.col(b).alias("id"), F.lit(a).alias("way"))
+        for a, b in (("id", "other"), ("other", "id"))])
+    drawn = Window.partitionBy("centre", "way").orderBy("draw", "id")
+    sampled = (links.withColumn("draw", F.xxhash64("centre", "id", F.lit(turn)))
+               .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= SAMPLE))
+    around = (sampled.select("centre", "id").join(vectors.select("id", "unit"), "id")
+              .groupBy("centre").agg(F.collect_set(F.struct("id", "unit")).alias("met"))
+              .select(F.col("met.id").alias("ids"), F.col("met.unit").alias("units")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_best(np.array(ids), _matrix(units), OFFERS) for ids, units in
-                     zip(batch.column("ids").to_pylist(), batch.column("units").to_pylist())
-                     if len(ids) > 1]
+            found = []
+            if len(batch):
+                ids = batch.column("ids").flatten().to_numpy()
+                units = _matrix(batch.column("units").flatten())
+                ends = np.cumsum(batch.column("ids").value_lengths().to_numpy())
+                found = [_best(ids[start:end], units[start:end], OFFERS)
+                         for start, end in zip([0, *ends], ends) if end - start > 1]
             yield _as_batch(found)
 
-    return around.select("ids", "units").mapInArrow(compare, _PAIRS)
+    return around.mapInArrow(compare, _PAIRS)
 
 
 def neighbour_graph(vectors: DataFrame, folder: str) -> DataFrame:
@@ -158,42 +173,72 @@ def neighbour_graph(vectors: DataFrame, folder: str) -> DataFrame:
     return graph
 
 
-def greedy_search(graph: DataFrame, vectors: DataFrame, starts: DataFrame,
-                  folder: str) -> DataFrame:
-    """``query, other, score``: up to 512 vectors near each query, found along the graph.
-
-    ``starts`` has ``query, other, score``: the vectors of the graph at which a search begins.
-    Queries are ids of ``vectors``, and a query does not find itself.
+def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare queries with the neighbours of a vector that each has found."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        count = batch.column("others").value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(batch)), count)
+        near = _matrix(batch.column("units").flatten())
+        scores = np.einsum("ij,ij->i", near, _matrix(batch.column("wanted"))[row])
+        scores = np.rint(scores * GRADES) / GRADES
+        # what is farther than all that a full search keeps cannot get in
+        good = scores >= batch.column("least").to_numpy()[row]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row[good], minlength=len(batch)))])
+        ends = pa.array(ends.astype("i4"))
+        others = batch.column("others").flatten().to_numpy()[good]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("query"), pa.ListArray.from_arrays(ends, pa.array(others)),
+             pa.ListArray.from_arrays(ends, pa.array(scores[good].astype("f4")))],
+            ["query", "others", "scores"])
+
+
+def _merge_finds(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row of what a query had found before and what its last step found."""
+    before = rows[rows["wanted"].notna()].iloc[0]
+    ids, first = np.unique(np.concatenate(rows["others"].tolist()), return_index=True)
+    scores = np.concatenate(rows["scores"].tolist())[first]
+    ids, scores = ids[ids != before["query"]], scores[ids != before["query"]]
+    best = np.lexsort((ids, -scores))[:BEAM]
+    ids, scores = ids[best], scores[best]
+    return pd.DataFrame({
+        "query": [before["query"]], "wanted": [before["wanted"]], "others": [ids],
+        "scores": [scores], "fresh": [ids[~np.isin(ids, before["others"])]],
+        "least": [scores[-1] if len(ids) == BEAM else -2.0]})
+
+
+def greedy_search(graph: DataFrame, vectors: DataFrame, queries: str, folder: str) -> DataFrame:
+    """``query, others, scores``: up to 512 vectors near each query, the nearest first.
+
+    ``queries`` is a condition on the ``id`` of ``vectors``. A search starts at the query's
+    neighbours in the graph and ends when the neighbours of all that it keeps are known. A query
+    does not find itself.
     """
-    @F.pandas_udf("float")
-    def nearness(a: pd.Series, b: pd.Series) -> pd.Series:
-        if not len(a):
-            return pd.Series([], dtype="float32")
-        scores = (_matrix(a.tolist()) * _matrix(b.tolist())).sum(axis=1)
-        return pd.Series(np.rint(scores * GRADES) / GRADES)
-
-    found = write_table(starts.select("query", "other", "score", F.lit(False).alias("used")),
-                        f"{folder}/search_0")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "other")
+    around = (graph.join(vectors.select(F.col("id").alias("other"), "unit"), "other")
+              .groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
+                  (-F.col("score")).alias("below"), "other", "unit"))).alias("near")))
+    nodes = write_table(around.select(
+        F.col("id").alias("next"), F.col("near.other").alias("others"),
+        F.col("near.unit").alias("units"), F.transform("near.below", lambda x: -x).alias("scores")),
+        f"{folder}/nodes")
+    found = write_table(
+        vectors.where(queries).select(F.col("id").alias("query"), F.col("unit").alias("wanted"))
+        .join(nodes.withColumnRenamed("next", "query"), "query")
+        .select("query", "wanted", "others", "scores", F.col("others").alias("fresh"),
+                F.lit(-2.0).cast("float").alias("least")), f"{folder}/search_0")
     for turn in range(1, SEARCH_ROUNDS + 1):
-        waiting = found.where("not used").withColumn("place", F.row_number().over(best))
-        chosen = waiting.where(F.col("place") <= EXPANDED).select("query", "other")
-        reached = (chosen.join(graph.select(F.col("id").alias("other"), F.col("other").alias("next")),
-                               "other").select("query", F.col("next").alias("other")).distinct()
-                   .where("query <> other").join(found, ["query", "other"], "left_anti"))
-        scored = (reached.join(vectors.select(F.col("id").alias("other"), "unit"), "other")
-                  .join(vectors.select(F.col("id").alias("query"), F.col("unit").alias("wanted")),
-                        "query")
-                  .select("query", "other", nearness("unit", "wanted").alias("score"),
-                          F.lit(False).alias("used")))
-        marked = found.join(chosen.withColumn("now", F.lit(True)), ["query", "other"], "left").select(
-            "query", "other", "score", (F.col("used") | F.col("now").isNotNull()).alias("used"))
-        kept = marked.union(scored).withColumn("place", F.row_number().over(best))
-        found = write_table(kept.where(F.col("place") <= BEAM).drop("place"),
-                            f"{folder}/search_{turn}")
-        if not found.where("not used").limit(1).count():
+        steps = (found.select("query", "wanted", "least", F.explode("fresh").alias("next"))
+                 .join(nodes.select("next", "others", "units"), "next").drop("next")
+                 .mapInArrow(_look_around,
+                             "query bigint, others array<bigint>, scores array<float>"))
+        found = write_table(
+            found.select("query", "wanted", "others", "scores")
+            .unionByName(steps.where(F.size("others") > 0), allowMissingColumns=True)
+            .groupBy("query").applyInPandas(_merge_finds, found.schema), f"{folder}/search_{turn}")
+        if not found.where(F.size("fresh") > 0).limit(1).count():
             break
-    return found.select("query", "other", "score")
+    return found.select("query", "others", "scores")
 
 
 def nearest_vectors(df: DataFrame, vector_id: str, vector: str, queries: str,
@@ -207,8 +252,12 @@ def nearest_vectors(df: DataFrame, vector_id: str, vector: str, queries: str,
     folder = run_folder(df.sparkSession, "nearest_neighbours")
     vectors = write_table(usable_vectors(df, vector_id, vector), f"{folder}/vectors")
     graph = neighbour_graph(vectors, folder)
-    starts = graph.where(queries).withColumnRenamed("id", "query")
-    found = greedy_search(graph, vectors, starts, folder)
+    found = greedy_search(graph, vectors, queries, folder)
+    last = F.get("scores", F.least(F.lit(count), F.size("scores")) - 1)
+    close = found.withColumn("last", last).select("query", "last", F.explode(
+        F.arrays_zip("others", "scores")).alias("found")).where(
+        F.col("found.scores") >= F.col("last") - ROUNDING).select(
+        "query", F.col("found.others").alias("other"))
 
     @F.pandas_udf("double")
     def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -218,7 +267,7 @@ def nearest_vectors(df: DataFrame, vector_id: str, vector: str, queries: str,
             scores.append(float(x @ y / np.sqrt((x @ x) * (y @ y))))
         return pd.Series(scores, dtype="float64")
 
-    exact = (found.join(vectors.select(F.col("id").alias("other"), "vector"), "other")
+    exact = (close.join(vectors.select(F.col("id").alias("other"), "vector"), "other")
              .join(vectors.select(F.col("id").alias("query"), F.col("vector").alias("wanted")),
                    "query").select("query", "other", cosine("vector", "wanted").alias("score")))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "other")
