@@ -177,29 +177,41 @@ def remaining_links(lists: DataFrame, labels: DataFrame, texts: DataFrame) -> Da
             .groupBy("value", "low", "high").applyInPandas(connect, "a bigint, b bigint"))
 
 
+def _named_sets(members: DataFrame) -> DataFrame:
+    """``id, set_a, set_b, doc_id, text_hash``: every set once, numbered, with its first document.
+
+    The number, not the document, names a set: different texts may have the same ``doc_id``.
+    """
+    first = members.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    return first.select(F.monotonically_increasing_id().alias("id"), "set_a", "set_b", "first.*")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id, kept`` for every row of ``docs``.
+    """``doc_id, text_hash, n_shingles, component_id, kept, chosen`` for every row of ``docs``.
 
     Texts are linked if at least 75 % of the shingles of either are common to both; a component is
     what links connect, named by its smallest ``doc_id``, which is the one that is kept. A text of
     fewer than five words is one shingle. Texts without words, and rows without a ``doc_id``, are
     linked with nothing and kept. ``docs`` needs ``doc_id, text``; other columns are ignored.
+
+    Different texts with the same ``doc_id`` are compared like any others. Where several of them are
+    in one component, all are ``kept``, but only one text is ``chosen``.
     """
     out = run_folder(docs.sparkSession, "near_duplicates")
     # full sets are larger than the texts: they are stored for the listed texts only
     sets = write_table(shingle_sets(docs).withColumn("sketch", F.slice("shingles", 1, SKETCH))
                        .drop("shingles"), f"{out}/sets")
     members = sets.where("n_shingles > 0 and doc_id is not null")
-    named = members.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"))
+    named = write_table(_named_sets(members), f"{out}/named")
     sketches = write_table(
-        members.select(F.col("doc_id").alias("id"), "set_a", "set_b", "sketch")
-        .join(named, ["id", "set_a", "set_b"]).select("id", "sketch").dropDuplicates(["id"]),
-        f"{out}/sketches")
+        members.join(named, ["doc_id", "text_hash", "set_a", "set_b"]).select("id", "sketch")
+        .dropDuplicates(["id"]), f"{out}/sketches")
     lists = write_table(inverted_lists(sketches), f"{out}/lists")
+    wanted = named.join(lists.select("id").distinct(), "id").select("id", "doc_id", "text_hash")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+        wanted, ["doc_id", "text_hash"]).select(F.col("id").alias("doc_id"), "text")
     listed = write_table(
-        shingle_sets(docs.select("doc_id", "text").join(
-            lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
-        .select(F.col("doc_id").alias("id"), "shingles").dropDuplicates(["id"])
+        shingle_sets(texts).select(F.col("doc_id").alias("id"), "shingles").dropDuplicates(["id"])
         .withColumn("sketch", F.slice("shingles", 1, SKETCH)), f"{out}/listed")
     firsts = lists.groupBy("value").agg(F.min("id").alias("a"))
     pairs = (lists.join(firsts, "value").where("id <> a").select("a", F.col("id").alias("b"))
@@ -208,12 +220,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     labels = components(links, f"{out}/first")
     rest = write_table(remaining_links(lists, labels, listed), f"{out}/other_links")
     labels = components(links.union(rest), f"{out}/all")
-    classes = named.join(labels, "id", "left").select(
-        "set_a", "set_b", F.coalesce("label", "id").alias("component_id"))
-    linked = members.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").join(
-        classes, ["set_a", "set_b"]).drop("set_a", "set_b")
+    own = F.struct("doc_id", "text_hash")
+    linked_sets = named.join(labels, "id")
+    smallest = linked_sets.groupBy("label").agg(F.min(own).alias("first"))
+    classes = named.join(linked_sets.join(smallest, "label").select("id", "first"), "id", "left").select(
+        "set_a", "set_b", F.coalesce("first", own).alias("first"))
+    linked = members.join(classes, ["set_a", "set_b"]).select(
+        "doc_id", "text_hash", "n_shingles", F.col("first.doc_id").alias("component_id"),
+        (own == F.col("first")).alias("chosen"))
     alone = sets.where("n_shingles = 0 or doc_id is null").select(
-        "doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"),
+        F.lit(True).alias("chosen"))
     return linked.unionByName(alone).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
@@ -225,8 +242,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicate_groups(docs)
     same = [F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_text")]
-    dropped = groups.where("not kept").select(*same).distinct()
-    repeated = (groups.where("kept and doc_id is not null").groupBy(*same)
+    dropped = groups.where("not chosen").select(*same).distinct()
+    repeated = (groups.where("chosen and doc_id is not null").groupBy(*same)
                 .count().where("count > 1").drop("count"))
 
     def match(other: DataFrame) -> Column:
@@ -234,5 +251,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
                 & (F.xxhash64(docs["text"]) == other["other_text"]))
 
     kept = docs.join(dropped, match(dropped), "left_anti")
-    once = kept.join(repeated, match(repeated), "left_semi").dropDuplicates(["doc_id"])
+    once = kept.join(repeated, match(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, match(repeated), "left_anti").unionByName(once)
