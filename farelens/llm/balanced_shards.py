@@ -17,6 +17,7 @@ from farelens.sources.tables import write_table
 
 KEY_BITS = 63
 PASS_BITS = 8
+GROUP_BITS = 32  # the upper bits of a key, which rows of one group have in common
 
 
 def text_order_key(text: Column, row_id: Column) -> Column:
@@ -32,7 +33,9 @@ def find_cuts(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
     """The ``shards - 1`` keys at which a new shard starts.
 
     ``keys`` has ``key`` (0 to 2**63 - 1) and ``size``. Each pass brings at most 256 sums for
-    every unsettled cut to the driver, whatever the number of rows.
+    every unsettled cut to the driver, whatever the number of rows. Keys with the same upper 32
+    bits are a group; a cut goes through it only where keeping it whole would move more than the
+    tolerance, and more than one of its rows, to another shard.
     """
     cuts: dict[int, int] = {}
     inside = {i: (0, 0) for i in range(1, shards)}  # cut -> (cell, bytes below the cell)
@@ -42,9 +45,10 @@ def find_cuts(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
         rest = KEY_BITS - depth - bits
         cells = sorted({cell for cell, _ in inside.values()})
         counted = (keys.where(F.shiftright("key", rest + bits).isin(cells)) if depth else keys)
-        sums = {row.cell: row.size for row in
-                counted.groupBy(F.shiftright("key", rest).alias("cell"))
-                .agg(F.sum("size").alias("size")).collect()}
+        found = (counted.groupBy(F.shiftright("key", rest).alias("cell"))
+                 .agg(F.sum("size").alias("size"), F.max("size").alias("largest")).collect())
+        sums = {row.cell: row.size for row in found}
+        one_row = {row.cell: row.largest for row in found if depth + bits == GROUP_BITS}
         if total is None:
             total = sum(sums.values())
             if total == 0:
@@ -59,7 +63,7 @@ def find_cuts(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
             above = below + sums.get(sub, 0)
             nearest = sub if wanted - below <= above - wanted else sub + 1
             off = min(abs(wanted - below), abs(above - wanted))
-            if off <= tolerance * total / shards or not rest:
+            if off <= max(tolerance * total / shards, one_row.get(sub, 0)) or not rest:
                 cuts[i] = nearest << rest
                 del inside[i]
             else:
@@ -79,13 +83,17 @@ def balanced_shards(df: DataFrame, key: Column, size: Column, shards: int,
     an empty result.
     """
     spark = df.sparkSession
+    place = "sort_key"
+    while place in map(str.lower, df.columns):
+        place += "_"
     keys = write_table(df.select(key.alias("key"), F.coalesce(size, F.lit(0)).alias("size")),
                        f"{run_folder(spark, 'balanced_shards')}/keys")
     cuts = find_cuts(keys, shards, tolerance)
     starts = F.array(*[F.lit(c) for c in cuts]).cast("array<bigint>")
-    shard = F.size(F.filter(starts, lambda start: start <= key))
-    order = Window.partitionBy("shard").orderBy(key, *[F.col(f"`{c}`") for c, kind in df.dtypes
+    # the key is a column of its own: inside the lambda it would be computed for every cut
+    shard = F.size(F.filter(starts, lambda start: start <= F.col(place)))
+    order = Window.partitionBy("shard").orderBy(place, *[F.col(f"`{c}`") for c, kind in df.dtypes
                                                        if c not in ("shard", "slot")
                                                        and kind in ("bigint", "int")])
-    return (df.withColumn("shard", shard)
-            .withColumn("slot", F.row_number().over(order).cast("bigint") - 1))
+    return (df.withColumn(place, key).withColumn("shard", shard)
+            .withColumn("slot", F.row_number().over(order).cast("bigint") - 1).drop(place))

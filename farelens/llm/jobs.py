@@ -36,8 +36,8 @@ def write_shards(docs: DataFrame) -> DataFrame:
 
     Returns the stored documents with their ``shard`` and ``slot``; every shard is a folder.
     """
-    keyed = docs.withColumn("key", BS.text_order_key(F.col("text"), F.col("doc_id")))
-    placed = BS.balanced_shards(keyed, F.col("key"), _row_size(), SHARDS).drop("key")
+    key = BS.text_order_key(F.col("text"), F.col("doc_id"))
+    placed = BS.balanced_shards(docs, key, _row_size(), SHARDS)
     return write_table(placed, f"{run_folder(docs.sparkSession, 'document_shards')}/shards", ["shard"])
 
 
