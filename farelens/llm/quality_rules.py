@@ -2,8 +2,9 @@
 
 The statistics of every document become four smoothed rates. For each language and source, a
 minimum-covariance-determinant estimate finds the centre and spread of the half or more of the
-documents that lie closest together, so junk does not widen what counts as usual. A document whose
-Mahalanobis distance from its group's centre is beyond the limit is rejected.
+documents that lie closest together, so junk does not widen what counts as usual. It is sought from
+several starts, each refined until its determinant no longer falls, and the smallest one is taken. A
+document whose Mahalanobis distance from its group's centre is beyond the limit is rejected.
 
 Everything is built-in Spark expressions; the rows are read by aggregations only, and a group of
 any size is one row of sums per task in the shuffles.
@@ -36,10 +37,14 @@ LEAST_SPREAD = (0.03, 0.15, 0.15, 0.15)
 CORE_SHARE = 0.75  # the share of a group that the covariance is fitted to
 # A normal sample's covariance is this much larger than that of its closest 75 % (4 dimensions).
 CORE_TO_ALL = 1.94
-STEPS = 4
+DRAWN_STARTS = 2  # starts from a drawn part of a group, beside its quartiles and the whole group
+DRAWN_PART = 8  # one document in so many
+MOST_STEPS = 12
+SETTLED = 0.01  # a smaller fall of the determinant's logarithm ends the search
 MAX_DISTANCE = 7.0
 
 GROUP = ["group_lang", "group_source"]
+PAIRS = [(i, j) for i in range(len(RATES)) for j in range(i, len(RATES))]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -117,7 +122,12 @@ def _squared_distance() -> Column:
     return reduce(lambda a, b: a + b, [x * x for x in solved])
 
 
-def _first_estimates(stats: DataFrame) -> DataFrame:
+def _with_determinant(estimates: DataFrame) -> DataFrame:
+    return estimates.withColumn("log_det", 2 * reduce(
+        lambda a, b: a + b, [F.log(_factor(i, i)) for i in range(len(RATES))]))
+
+
+def _quartile_start(stats: DataFrame) -> DataFrame:
     """Medians, and independent spreads from the quartiles."""
     quartiles = stats.groupBy(GROUP).agg(*[
         F.percentile_approx(rate, [0.25, 0.5, 0.75]).alias(rate) for rate in RATES])
@@ -126,21 +136,48 @@ def _first_estimates(stats: DataFrame) -> DataFrame:
         spread = (F.col(rate)[2] - F.col(rate)[0]) / 1.35 + LEAST_SPREAD[j]
         columns |= {_factor(i, j): spread if i == j else F.lit(0.0)
                     for i in range(j, len(RATES))}
-    return quartiles.select(*GROUP, *[c.alias(name) for name, c in columns.items()])
+    return _with_determinant(quartiles.select(
+        *GROUP, F.lit(0).alias("start"), *[c.alias(name) for name, c in columns.items()]))
 
 
-def _refitted(stats: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Centre and covariance of the closest documents of each group under ``estimates``."""
-    near = stats.join(estimates, GROUP).select(*GROUP, *RATES, _squared_distance().alias("d2"))
-    limits = near.groupBy(GROUP).agg(F.percentile_approx("d2", CORE_SHARE).alias("limit"))
-    pairs = [(i, j) for i in range(len(RATES)) for j in range(i, len(RATES))]
-    core = near.join(limits, GROUP).where("d2 <= limit").groupBy(GROUP).agg(
+def _fitted(rows: DataFrame, *others: Column) -> DataFrame:
+    """Centre and covariance of the ``rows`` of every group and start."""
+    core = rows.groupBy(*GROUP, "start").agg(
         *[F.avg(rate).alias(f"centre_{i}") for i, rate in enumerate(RATES)],
-        *[F.covar_pop(RATES[i], RATES[j]).alias(f"cov_{i}{j}") for i, j in pairs])
+        *[F.covar_pop(RATES[i], RATES[j]).alias(f"cov_{i}{j}") for i, j in PAIRS], *others)
     wider = core.withColumns({
         f"cov_{i}{j}": F.col(f"cov_{i}{j}") * CORE_TO_ALL + (LEAST_SPREAD[i] ** 2 if i == j else 0)
-        for i, j in pairs})
-    return _with_cholesky(wider).drop(*[f"cov_{i}{j}" for i, j in pairs])
+        for i, j in PAIRS})
+    return _with_determinant(_with_cholesky(wider)).drop(*[f"cov_{i}{j}" for i, j in PAIRS])
+
+
+def robust_estimates(stats: DataFrame, folder: str) -> DataFrame:
+    """Centre and Cholesky factor of the minimum-covariance-determinant estimate of every group.
+
+    ``stats`` has the group, the rates and ``text_hash``. A step takes the closest documents under
+    each estimate and fits the next one to them, which never raises the determinant. Estimates and
+    limits are small stored tables, so the documents are joined with them where they are.
+    """
+    drawn = F.pmod(F.xxhash64("text_hash"), F.lit(DRAWN_PART)).cast("int")
+    of_all = _fitted(stats.withColumn("start", F.lit(1)))
+    of_parts = _fitted(stats.withColumn("start", drawn + 2).where(drawn < DRAWN_STARTS))
+    estimates = write_table(_quartile_start(stats).unionByName(of_all).unionByName(of_parts),
+                            f"{folder}/estimates_0")
+    for step in range(1, MOST_STEPS + 1):
+        limits = (stats.join(estimates, GROUP).groupBy(*GROUP, "start")
+                  .agg(F.percentile_approx(_squared_distance(), CORE_SHARE).alias("limit")))
+        limited = write_table(estimates.drop("before").join(limits, [*GROUP, "start"]),
+                              f"{folder}/limits_{step}")
+        core = stats.join(limited, GROUP).where(_squared_distance() <= F.col("limit"))
+        estimates = write_table(_fitted(core, F.min("log_det").alias("before")),
+                                f"{folder}/estimates_{step}")
+        # the starts differ in how they measure spread, so the first step says nothing yet
+        if step > 1 and not estimates.where(F.col("before") - F.col("log_det") > SETTLED).limit(1).count():
+            break
+    fitted = [c for c in estimates.columns if c.startswith(("centre_", "factor_"))]
+    best = estimates.groupBy(GROUP).agg(F.min(F.struct("log_det", "start", *fitted)).alias("best"))
+    return write_table(best.select(*GROUP, *[f"best.{c}" for c in ("log_det", *fitted)]),
+                       f"{folder}/estimates")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -154,10 +191,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     out = run_folder(docs.sparkSession, "quality_rules")
     stats = write_table(with_rates(text_statistics(docs)), f"{out}/statistics")
-    estimates = write_table(_first_estimates(stats), f"{out}/estimates_0")
-    for step in range(1, STEPS + 1):
-        # stored after each step: the next one reads them twice
-        estimates = write_table(_refitted(stats, estimates), f"{out}/estimates_{step}")
+    estimates = robust_estimates(stats, out)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     judged = stats.join(estimates, GROUP).withColumns({

@@ -53,6 +53,14 @@ def test_shards_hold_whole_documents(docs):
     assert places[7] == places[8]
 
 
+def test_shards_keep_pairs_of_equal_texts_and_all_columns(spark):
+    rows = [(i, prose(i // 2, 20 + i // 2 % 30), f"k{i}") for i in range(300)]
+    stored = jobs.write_shards(spark.createDataFrame(rows, "doc_id bigint, text string, key string"))
+    assert {row.key for row in stored.collect()} == {f"k{i}" for i in range(300)}
+    assert stored.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    assert stored.select("shard").distinct().count() > 35
+
+
 def test_shards_split_one_huge_group(spark):
     rows = spark.range(4000).select("id", F.lit("same").alias("text"), F.lit(20).alias("size"))
     placed = balanced_shards.balanced_shards(
@@ -74,6 +82,17 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_compared_and_kept(spark):
+    texts = [prose(21, 60), prose(22, 60), prose(21, 60) + " more"]
+    rows = [(10, texts[0]), (10, texts[1]), (10, texts[0]), (10, texts[1]), (11, texts[2]),
+            (12, texts[1] + " more"), (13, prose(23, 60))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = near_duplicates.near_duplicate_groups(docs)
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {10: 10, 11: 10, 12: 10, 13: 13}
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept)) == sorted([(10, texts[0]), (10, texts[1]), rows[-1]])
+
+
 def test_chains_are_one_component(spark, tmp_path):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a bigint, b bigint")
     labels = dict(near_duplicates.components(links, str(tmp_path)).collect())
@@ -93,6 +112,33 @@ def test_quality_statistics_and_verdicts(spark, docs):
     assert quality_rules.drop_rejected(docs.limit(0)).count() == 0
 
 
+def _least_determinant(rates: np.ndarray) -> float:
+    """The smallest log-determinant that plain concentration steps reach from 200 drawn starts."""
+    draw, found = np.random.default_rng(5), []
+    floor = np.diag(np.square(quality_rules.LEAST_SPREAD))
+    for _ in range(200):
+        core = rates[draw.choice(len(rates), 10, replace=False)]
+        for _ in range(30):
+            spread = np.cov(core.T, bias=True) * quality_rules.CORE_TO_ALL + floor
+            off = rates - core.mean(axis=0)
+            distance = np.einsum("ij,jk,ik->i", off, np.linalg.inv(spread), off)
+            core = rates[np.argsort(distance)[:int(len(rates) * quality_rules.CORE_SHARE)]]
+        found.append(np.linalg.slogdet(np.cov(core.T, bias=True) * quality_rules.CORE_TO_ALL + floor)[1])
+    return min(found)
+
+
+def test_robust_estimates_reach_the_least_determinant(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    usual = draw.normal(size=(800, 4)) @ np.array([[1, .8, 0, 0], [0, .5, .3, 0], [0, 0, 1, 0], [0, 0, 0, 1]])
+    rates = np.concatenate([usual, draw.normal(size=(200, 4)) * 0.3 + [6, -6, 5, 5]])
+    rows = spark.createDataFrame([("en", "web", i, *map(float, r)) for i, r in enumerate(rates)],
+                                 [*quality_rules.GROUP, "text_hash", *quality_rules.RATES])
+    found = quality_rules.robust_estimates(rows, str(tmp_path)).first()
+    assert abs(found.log_det - _least_determinant(rates)) < 0.05
+    centre = [found[f"centre_{i}"] for i in range(4)]
+    assert np.abs(np.array(centre) - usual.mean(axis=0)).max() < 0.2
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").toPandas()
