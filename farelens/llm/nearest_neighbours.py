@@ -38,6 +38,7 @@ SEARCH_ROUNDS = 12
 
 HALF = np.dtype("<f2")
 GRADES = 1e5  # steps of a score up to 1; half precision tells no finer differences apart
+PIECE = 500  # rows with the vectors around one that a task holds as numbers at a time
 # Two cosines in half precision are in their true order if they differ by more than this.
 ROUNDING = 0.0025
 _PAIRS = "id bigint, other bigint, score float"
@@ -71,6 +72,13 @@ def _matrix(units: pa.Array) -> np.ndarray:
     return values.reshape(len(units), -1).astype(np.float32)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, since each holds many vectors."""
+    for batch in batches:
+        for start in range(0, len(batch), PIECE):
+            yield batch.slice(start, PIECE)
+
+
 def _best(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """For each vector, the ids and scores of the nearest others; ties go to the smaller id."""
     by_id = np.argsort(ids)
@@ -151,15 +159,12 @@ def _meetings(graph: DataFrame, vectors: DataFrame, turn: int) -> DataFrame:
               .select(F.col("met.id").alias("ids"), F.col("met.unit").alias("units")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            if len(batch):
-                ids = batch.column("ids").flatten().to_numpy()
-                units = _matrix(batch.column("units").flatten())
-                ends = np.cumsum(batch.column("ids").value_lengths().to_numpy())
-                found = [_best(ids[start:end], units[start:end], OFFERS)
-                         for start, end in zip([0, *ends], ends) if end - start > 1]
-            yield _as_batch(found)
+        for batch in _pieces(batches):
+            ids = batch.column("ids").flatten().to_numpy()
+            units = _matrix(batch.column("units").flatten())
+            ends = np.cumsum(batch.column("ids").value_lengths().to_numpy())
+            yield _as_batch([_best(ids[start:end], units[start:end], OFFERS)
+                             for start, end in zip([0, *ends], ends) if end - start > 1])
 
     return around.mapInArrow(compare, _PAIRS)
 
@@ -175,9 +180,7 @@ def neighbour_graph(vectors: DataFrame, folder: str) -> DataFrame:
 
 def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare queries with the neighbours of a vector that each has found."""
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in _pieces(batches):
         count = batch.column("others").value_lengths().to_numpy()
         row = np.repeat(np.arange(len(batch)), count)
         near = _matrix(batch.column("units").flatten())
