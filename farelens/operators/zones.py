@@ -9,7 +9,8 @@ Lookup uses a band index instead of testing every zone: the zones' extent is cut
 bands of equal height, whatever the coordinates' unit, and each band's row lists the edges that
 span it. A point joins the single row of its own band (an equi-join, broadcast when
 the index is small enough) and runs an even-odd ray cast over that band's edges only, so each
-trip is neither duplicated nor shuffled. The sign of each edge test is exact for coordinates below
+trip is neither duplicated nor shuffled. Bands are cut into cells, and where no edge comes near a cell,
+all its points share one zone: it is looked up once for the cell, and such points need no ray cast. The sign of each edge test is exact for coordinates below
 10,000: a floating-point result too close to zero is recomputed in decimal arithmetic (12 decimal
 places, so that a product of two coordinate differences still fits Spark's 38 digits exactly), and
 points written exactly on an edge are treated as on it. Larger coordinates, such as metres, keep
@@ -26,6 +27,7 @@ from farelens.sources import geojson as GJ
 
 UNKNOWN_ZONE = "NA"
 DEFAULT_BANDS = 256
+CELLS = 65_536  # in all bands together
 # Largest index, in edge entries, that is broadcast to every executor (about 64 bytes each).
 DEFAULT_BROADCAST_EDGE_LIMIT = 2_000_000
 _EXACT = "decimal(16,12)"
@@ -107,11 +109,12 @@ def zone_edges(zones: DataFrame, id_col: str = "rank", name_col: str = "name") -
 
 
 class Bands:
-    """Equal horizontal bands over the vertical extent of some edges."""
+    """Equal horizontal bands over the vertical extent of some edges; for axis ``x``, vertical ones."""
 
-    def __init__(self, edges: DataFrame, count: int):
-        low, high = edges.agg(F.min(F.least("y1", "y2")), F.max(F.greatest("y1", "y2"))).first()
-        self.low, self.high = low, high
+    def __init__(self, edges: DataFrame, count: int, axis: str = "y"):
+        ends = (f"{axis}1", f"{axis}2")
+        low, high = edges.agg(F.min(F.least(*ends)), F.max(F.greatest(*ends))).first()
+        self.low, self.high, self.count = low, high, count
         self.per_unit = count / (high - low) if low is not None and high > low else 0.0
 
     def of(self, y: Column) -> Column:
@@ -130,6 +133,35 @@ def build_zone_index(edges: DataFrame, bands: Bands) -> DataFrame:
     return banded.groupBy("band").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
+def open_cells(index: DataFrame, bands: Bands, columns: Bands) -> DataFrame:
+    """``band, column, name`` of the cells that no edge comes near, with the zone they lie in, or null.
+
+    An edge closes the cells it passes in its band and one more on either side, so rounding cannot put
+    a point into an open cell beyond an edge. Neighbouring open cells are looked up as one.
+    """
+    def column_at(edge: Column, y: Column) -> Column:
+        height = edge["y2"] - edge["y1"]
+        t = F.when(height != 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (y - edge["y1"]) / height)))
+        return F.floor((edge["x1"] + t * (edge["x2"] - edge["x1"]) - columns.low) * columns.per_unit)
+
+    def closed(edge: Column) -> Column:
+        level = edge["y1"] == edge["y2"]
+        ends = [F.when(level, F.floor((edge[x] - columns.low) * columns.per_unit)).otherwise(
+            column_at(edge, bands.low + (F.col("band") + beyond) / bands.per_unit))
+            for x, beyond in (("x1", -0.01), ("x2", 1.01))]
+        return F.sequence(F.least(*ends) - 1, F.greatest(*ends) + 1)
+
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(columns.count - 1).cast("bigint"))
+    free = index.select("band", "edges", F.posexplode(F.array_except(
+        every, F.flatten(F.transform("edges", closed)))).alias("place", "column"))
+    runs = free.groupBy("band", (F.col("column") - F.col("place")).alias("run")).agg(
+        F.min("column").alias("first"), F.max("column").alias("last"), F.first("edges").alias("edges"))
+    name = locate(columns.low + (F.col("first") + 0.5) / columns.per_unit,
+                  bands.low + (F.col("band") + 0.5) / bands.per_unit, F.col("edges"))
+    return runs.select("band", "first", "last", name.alias("name")).select(
+        "band", F.explode(F.sequence("first", "last")).alias("column"), "name")
+
+
 def orientation_sign(px, py, x1, y1, x2, y2) -> Column:
     """Sign of the cross product (p2 - p1) x (p - p1), exact for decimal inputs."""
     dx, dy, qx, qy = x2 - x1, y2 - y1, px - x1, py - y1
@@ -209,26 +241,38 @@ class ZoneIndex:
         self.index = build_zone_index(edges, self.bands).cache()
         self.entries = index_edge_entries(self.index)
         self.broadcast = self.entries <= broadcast_edge_limit
+        self.columns = Bands(edges, max(1, CELLS // bands), "x")
+        self.cells = None
+        if self.broadcast and self.bands.per_unit and self.columns.per_unit:
+            self.cells = open_cells(self.index, self.bands, self.columns).cache()
 
     def assign(self, df: DataFrame, x: str, y: str, out: str,
                unknown: str | None = UNKNOWN_ZONE) -> DataFrame:
         """Add column ``out``: the zone containing point (x, y), or ``unknown``.
 
-        A left join on the band key: one output row per input row, order of columns kept.
+        Left joins on the cell and, outside the open cells, on the band: one output row per input row,
+        order of columns kept.
         """
-        tag = f"_band_{out}"
+        tag, known = f"_band_{out}", f"_cell_{out}"
         idx = self.index.select(F.col("band").alias(tag), F.col("edges").alias(f"{tag}_e"))
         if self.broadcast:
             idx = F.broadcast(idx)
-        joined = df.withColumn(tag, self.bands.of(F.col(y))) \
-            .join(idx, on=tag, how="left")
+        banded = df.withColumn(tag, self.bands.of(F.col(y)))
         name = locate(F.col(x), F.col(y), F.col(f"{tag}_e"))
+        if self.cells is not None:
+            width = self.columns.count + 1
+            cells = self.cells.select((F.col("band") * width + F.col("column")).alias(known),
+                                      F.struct("name").alias(f"{known}_z"))
+            banded = banded.withColumn(known, F.col(tag) * width + self.columns.of(F.col(x))) \
+                .join(F.broadcast(cells), on=known, how="left") \
+                .withColumn(tag, F.when(F.col(f"{known}_z").isNull(), F.col(tag)))
+            name = F.coalesce(F.col(f"{known}_z.name"), name)
+        joined = banded.join(idx, on=tag, how="left")
         if unknown is not None:
             name = F.coalesce(name, F.lit(unknown))
         # The one-element explode makes the label a generated column: a later filter on it
         # stays above the lookup instead of being pushed below it and evaluating it twice.
-        keep = [c for c in joined.columns if c not in (tag, f"{tag}_e")]
-        return joined.select(*keep, F.explode(F.array(name)).alias(out))
+        return joined.select(*df.columns, F.explode(F.array(name)).alias(out))
 
 
 def assign_trip_zones(trips: DataFrame, index: ZoneIndex) -> DataFrame:
