@@ -26,8 +26,9 @@ from farelens.functions import geometry as G
 from farelens.sources import geojson as GJ
 
 UNKNOWN_ZONE = "NA"
-DEFAULT_BANDS = 256
-CELLS = 65_536  # in all bands together
+LEAST_BANDS, MOST_BANDS = 256, 1024
+BANDS_PER_EDGE = 32  # for each edge that a line across the zones meets on average
+LEAST_CELLS = 65_536  # in all bands together
 # Largest index, in edge entries, that is broadcast to every executor (about 64 bytes each).
 DEFAULT_BROADCAST_EDGE_LIMIT = 2_000_000
 _EXACT = "decimal(16,12)"
@@ -109,13 +110,21 @@ def zone_edges(zones: DataFrame, id_col: str = "rank", name_col: str = "name") -
 
 
 class Bands:
-    """Equal horizontal bands over the vertical extent of some edges; for axis ``x``, vertical ones."""
+    """Equal horizontal bands over the vertical extent of some edges; for axis ``x``, vertical ones.
 
-    def __init__(self, edges: DataFrame, count: int, axis: str = "y"):
+    Without a ``count``, the more edges a line across the zones meets, the more bands there are: then the
+    strips near edges, where points need a ray cast, are thinner.
+    """
+
+    def __init__(self, edges: DataFrame, count: int | None = None, axis: str = "y"):
         ends = (f"{axis}1", f"{axis}2")
-        low, high = edges.agg(F.min(F.least(*ends)), F.max(F.greatest(*ends))).first()
-        self.low, self.high, self.count = low, high, count
-        self.per_unit = count / (high - low) if low is not None and high > low else 0.0
+        low, high, length = edges.agg(F.min(F.least(*ends)), F.max(F.greatest(*ends)),
+                                      F.sum(F.abs(F.col(ends[1]) - F.col(ends[0])))).first()
+        self.low, self.high = low, high
+        extent = high - low if low is not None else 0.0
+        met = length / extent if extent > 0 else 0.0
+        self.count = count or int(min(MOST_BANDS, max(LEAST_BANDS, met * BANDS_PER_EDGE)))
+        self.per_unit = self.count / extent if extent > 0 else 0.0
 
     def of(self, y: Column) -> Column:
         """The band that holds ``y``; null above and below all edges, where no zone can be."""
@@ -231,7 +240,7 @@ class ZoneIndex:
     """A band index plus the decision whether to broadcast it, made once from its size."""
 
     def __init__(self, zones: DataFrame, id_col: str = "rank", name_col: str = "name",
-                 bands: int = DEFAULT_BANDS,
+                 bands: int | None = None,
                  broadcast_edge_limit: int = DEFAULT_BROADCAST_EDGE_LIMIT):
         edges = zone_edges(zones, id_col, name_col)
         self.bands = Bands(edges, bands)
@@ -241,7 +250,7 @@ class ZoneIndex:
         self.index = build_zone_index(edges, self.bands).cache()
         self.entries = index_edge_entries(self.index)
         self.broadcast = self.entries <= broadcast_edge_limit
-        self.columns = Bands(edges, max(1, CELLS // bands), "x")
+        self.columns = Bands(edges, max(LEAST_CELLS // self.bands.count, self.bands.count), "x")
         self.cells = None
         if self.broadcast and self.bands.per_unit and self.columns.per_unit:
             self.cells = open_cells(self.index, self.bands, self.columns).cache()
