@@ -4,11 +4,14 @@ Each step lists every edge under the cells that lie within one cell's width of i
 its own cell only, and is done if it finds an edge nearer than that width, as no other edge can be
 nearer. The others go on to cells four times as wide. So points in dense areas meet few edges, and the
 number of steps grows with the logarithm of the extent.
+
+The least distance comes first, and then the smallest key at that distance, from the same join again: both
+are minima, which are taken before the shuffle, so that one row a point is moved and not one an edge it meets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.operators.spatial import edges, end_distance
@@ -23,6 +26,14 @@ def _cell(value: Column, width: float) -> Column:
     return F.floor(value / width).cast("bigint")
 
 
+def _near(points: DataFrame, listed: DataFrame, width: float) -> DataFrame:
+    """``points`` with the ``key`` and ``distance`` of every edge listed under their cell, or nulls."""
+    return (points.withColumns({"cx": _cell(F.col("x"), width), "cy": _cell(F.col("y"), width),
+                                "a_x1": F.col("x"), "a_y1": F.col("y")})
+            .join(listed, ["cx", "cy"], "left")
+            .select(*points.columns, "key", end_distance("a", "1", "b").alias("distance")))
+
+
 def nearest_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """``points`` with the ``key`` of the nearest shape and its planar ``distance``.
 
@@ -47,18 +58,13 @@ def nearest_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
             ends = (f"b_{axis}1", f"b_{axis}2")
             listed = listed.withColumn(f"c{axis}", F.explode(F.sequence(
                 _cell(F.least(*ends) - width, width), _cell(F.greatest(*ends) + width, width))))
-        near = (waiting.withColumns({"cx": _cell(F.col("x"), width), "cy": _cell(F.col("y"), width),
-                                     "a_x1": F.col("x"), "a_y1": F.col("y")})
-                .join(listed, ["cx", "cy"], "left")
-                .select("x", "y", "key", end_distance("a", "1", "b").alias("distance")))
-        least = F.min("distance").over(Window.partitionBy("x", "y"))
-        best = near.withColumn("least", least).where(
-            (F.col("distance") - F.col("least") < SAME_DISTANCE) | F.col("least").isNull())
         stored = write_table(
-            best.groupBy("x", "y").agg(F.min("key").alias("key"), F.min("least").alias("distance"))
-            .withColumn("done", F.coalesce(F.col("distance") + SAME_DISTANCE < width, F.lit(False))),
+            _near(waiting, listed, width).groupBy("x", "y").agg(F.min("distance").alias("least"))
+            .withColumn("done", F.coalesce(F.col("least") + SAME_DISTANCE < width, F.lit(False))),
             f"{folder}/step_{step}")
-        found.append(stored.where("done").drop("done"))
+        found.append(_near(stored.where("done"), listed, width)
+                     .where(F.col("distance") - F.col("least") < SAME_DISTANCE)
+                     .groupBy("x", "y").agg(F.min("key").alias("key"), F.min("least").alias("distance")))
         waiting = stored.where("not done").select("x", "y")
         width *= GROWTH
         step += 1
