@@ -12,7 +12,9 @@ from farelens.sources.tables import write_table
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.cleaned_identified_trips(C.valid_trips(spark, data_dir))
+    """Cleaned trips, parsed once and stored: sorting them by licence reads them twice."""
+    return write_table(W.cleaned_identified_trips(C.valid_trips(spark, data_dir)),
+                       f"{run_folder(spark, 'driver_timelines')}/cleaned_trips")
 
 
 def driver_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +23,8 @@ def driver_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
         "license", "seq", "pickup_ts", "dropoff_ts")
 
 
-def _waits(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
-    cleaned = cleaned if cleaned is not None else _cleaned(spark, data_dir)
-    return W.driver_waits(W.driver_timelines(cleaned), C.zone_index(spark, data_dir))
+def _waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.driver_waits(W.driver_timelines(_cleaned(spark, data_dir)), C.zone_index(spark, data_dir))
 
 
 def driver_waits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +40,10 @@ def filtered_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_wait_by_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of the wait for the next fare, per drop-off zone.
 
-    The cleaned trips are written once and reused; the report is written as a table.
+    The report is written as a table.
     """
     out = run_folder(spark, "fare_wait_by_zone_report")
-    cleaned = write_table(_cleaned(spark, data_dir), f"{out}/cleaned_trips")
-    report = W.wait_stats_by_zone(W.filtered_waits(_waits(spark, data_dir, cleaned)))
+    report = W.wait_stats_by_zone(W.filtered_waits(_waits(spark, data_dir)))
     return write_table(report, f"{out}/report")
 
 
